@@ -1,0 +1,81 @@
+"""Move between Arrow columns and numpy, and add up arrays that many tasks have computed."""
+
+from __future__ import annotations
+
+import math
+from collections.abc import Iterable, Iterator, Mapping
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType, IntegerType, StringType, StructField, StructType
+
+FAN_IN = 32
+MAX_COLLECTED_BYTES = 128 * 2**20
+
+PARTIAL_SCHEMA = StructType(
+    [
+        StructField("part", IntegerType()),
+        StructField("source", IntegerType()),
+        StructField("dtype", StringType()),
+        StructField("values", BinaryType()),
+    ]
+)
+
+
+def to_matrix(lists: pa.Array) -> np.ndarray:
+    """A column of equally long lists as a matrix, with NaN for null elements."""
+    values = lists.flatten().to_numpy(zero_copy_only=False)
+    return values.reshape(len(lists), len(values) // max(len(lists), 1))
+
+
+def from_matrix(matrix: np.ndarray) -> pa.Array:
+    rows, width = matrix.shape
+    return pa.ListArray.from_arrays(np.arange(rows + 1, dtype=np.int32) * width, matrix.ravel())
+
+
+def sigmoid(log_odds: np.ndarray) -> np.ndarray:
+    return 1 / (1 + np.exp(np.minimum(-log_odds, 80)))
+
+
+def partial_sums(source: int, arrays: Mapping[int, np.ndarray]) -> pa.RecordBatch:
+    """One task's integer arrays as rows of ``PARTIAL_SCHEMA``, in 32 bits where they fit."""
+    packed = [a.astype(np.int32) if np.abs(a).max(initial=0) < 2**31 else a for a in arrays.values()]
+    return pa.record_batch(
+        {
+            "part": pa.array(list(arrays), pa.int32()),
+            "source": pa.array([source] * len(packed), pa.int32()),
+            "dtype": pa.array([array.dtype.str for array in packed], pa.string()),
+            "values": pa.array([array.tobytes() for array in packed], pa.binary()),
+        }
+    )
+
+
+def total_sums(partials: DataFrame, sources: int, values_per_source: int) -> dict[int, np.ndarray]:
+    """Add up the arrays of each ``part`` over ``sources`` tasks.
+
+    As long as they are too much to collect, they are added on the executors, at most ``FAN_IN`` at a time.
+    The arrays hold integers, so the totals do not depend on the order or grouping of the additions.
+    """
+
+    def add_group(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield partial_sums(key[1].as_py(), _add(batches))
+
+    while sources > 1 and sources * values_per_source * 8 > MAX_COLLECTED_BYTES:
+        sources = math.ceil(sources / FAN_IN)
+        groups = partials.withColumn("source", F.col("source") % sources).groupBy("part", "source")
+        partials = groups.applyInArrow(add_group, PARTIAL_SCHEMA)
+    return _add(partials.toArrow().to_batches())
+
+
+def _add(batches: Iterable[pa.RecordBatch]) -> dict[int, np.ndarray]:
+    totals: dict[int, np.ndarray] = {}
+    for batch in batches:
+        for part, dtype, values in zip(batch["part"].to_pylist(), batch["dtype"].to_pylist(), batch["values"]):
+            array = np.frombuffer(values.as_buffer(), dtype)
+            if part in totals:
+                totals[part] += array
+            else:
+                totals[part] = array.astype(np.int64)
+    return totals
