@@ -1 +1 @@
-"""Column expressions and naming rules. Everything here runs inside Spark's own expression engine."""
+"""Column expressions, naming rules, and helpers for Arrow batches."""

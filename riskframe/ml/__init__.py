@@ -2,10 +2,3 @@
 
 Training rows stay on the executors. Only sums of a fixed size, such as histograms and weights, are collected.
 """
-
-import sys
-
-from pyspark import cloudpickle
-
-# Tasks receive the few functions they need with the job, so executors need no copy of this package.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -1,4 +1,4 @@
-"""Move between Arrow columns and numpy, and add up arrays that many tasks have computed."""
+"""Add up the arrays that many tasks have computed, such as histograms or weights."""
 
 from __future__ import annotations
 
@@ -24,21 +24,6 @@ PARTIAL_SCHEMA = StructType(
 )
 
 
-def to_matrix(lists: pa.Array) -> np.ndarray:
-    """A column of equally long lists as a matrix, with NaN for null elements."""
-    values = lists.flatten().to_numpy(zero_copy_only=False)
-    return values.reshape(len(lists), len(values) // max(len(lists), 1))
-
-
-def from_matrix(matrix: np.ndarray) -> pa.Array:
-    rows, width = matrix.shape
-    return pa.ListArray.from_arrays(np.arange(rows + 1, dtype=np.int32) * width, matrix.ravel())
-
-
-def sigmoid(log_odds: np.ndarray) -> np.ndarray:
-    return 1 / (1 + np.exp(np.minimum(-log_odds, 80)))
-
-
 def partial_sums(source: int, arrays: Mapping[int, np.ndarray]) -> pa.RecordBatch:
     """One task's integer arrays as rows of ``PARTIAL_SCHEMA``, in 32 bits where they fit."""
     packed = [a.astype(np.int32) if np.abs(a).max(initial=0) < 2**31 else a for a in arrays.values()]

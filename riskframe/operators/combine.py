@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
+from itertools import chain
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -22,29 +23,28 @@ def stack(parts: Mapping[str | int, DataFrame], tag: str) -> DataFrame:
 def attach(parent: FeatureTable, rollups: Iterable[FeatureTable], key: str) -> FeatureTable:
     """Left-join roll-ups that have one row per key, so that the parent keeps exactly its rows.
 
-    Each roll-up leaves its aggregation partitioned by the key, so only the parent is shuffled, and only
-    once however many roll-ups there are. A parent without a match gets nulls.
+    Each roll-up leaves its aggregation partitioned by the key, so only the parent is shuffled, and only once
+    however many roll-ups there are. Roll-ups grow with the data and are never broadcast.
     """
     frame, features = parent.frame, parent.features
     for rollup in rollups:
-        frame = frame.join(rollup.frame, key, "left")
+        frame = frame.join(rollup.frame.hint("merge"), key, "left")
         features += rollup.features
     return FeatureTable(frame, features)
 
 
-def side_by_side(rollups: Sequence[FeatureTable], key: str) -> FeatureTable:
-    """Join roll-ups to one row for every key that any of them has."""
-    first, *others = rollups
-    frame = reduce(lambda joined, other: joined.join(other.frame, key, "full"), others, first.frame)
-    return FeatureTable(frame, tuple(feature for rollup in rollups for feature in rollup.features))
+def attach_packed(parent: DataFrame, rollups: Sequence[DataFrame], key: str, how: str = "left") -> DataFrame:
+    """``attach`` for packed tables: the arrays are joined end to end, with nulls where one lacks the key.
 
-
-def attach_vectors(parent: DataFrame, other: DataFrame, key: str) -> DataFrame:
-    """Lengthen the parent's vectors by those of ``other``, or by nulls where it lacks the key."""
-    names = vector_names(other)
-    joined = parent.join(other.select(key, F.col(VECTOR).alias("_more")), key, "left")
-    more = F.coalesce("_more", F.array_repeat(F.lit(None).cast("double"), len(names)))
-    return with_vector(joined, F.concat(VECTOR, more), [*vector_names(parent), *names], drop=["_more"])
+    A join copies an array at once but columns one by one, so this is much faster for hundreds of features.
+    """
+    joined, columns = parent, [VECTOR]
+    for rollup in rollups:
+        columns.append(f"_{VECTOR}_{len(columns)}")
+        joined = joined.join(rollup.select(key, F.col(VECTOR).alias(columns[-1])).hint("merge"), key, how)
+    names = [vector_names(part) for part in (parent, *rollups)]
+    parts = (F.expr(f"coalesce({c}, array_repeat(double(NULL), {len(own)}))") for c, own in zip(columns, names))
+    return with_vector(joined, F.concat(*parts), chain(*names), drop=columns)
 
 
 def broadcast_if_small(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:

@@ -2,19 +2,22 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
-from riskframe.functions.names import column_names, constant_array, quoted
+from riskframe.functions.names import constant_array, quoted
+from riskframe.functions.numeric import finite
 
 NUMERIC = "numeric"
 CATEGORY = "category"
 VECTOR = "features"
 
+ElementChange = Callable[[Column, Column], Column]
+
 
 @dataclass(frozen=True)
 class Feature:
@@ -60,23 +63,18 @@ class FeatureTable:
     def from_origin(self, origin: str) -> FeatureTable:
         return replace(self, features=tuple(replace(feature, origin=origin) for feature in self.features))
 
-    def sorted_by_name(self) -> FeatureTable:
-        return replace(self, features=tuple(sorted(self.features, key=lambda feature: feature.name)))
+    def packed(self) -> DataFrame:
+        """The features as one array of doubles, beside all other columns."""
+        values = _array(f"double({quoted(feature.column)})" for feature in self.features)
+        return with_vector(self.frame, values, self.names, drop=(feature.column for feature in self.features))
 
     def vectors(self) -> DataFrame:
-        """Pack the features into one array of doubles, in which NaN and infinities are null."""
-        values = (f"IF(abs({value}) < double('inf'), {value}, NULL)" for value in self._doubles())
-        return self._packed(values)
+        """The packed features as model input, in which NaN and infinities are null."""
+        return model_input(self.packed(), self.names)
 
     def long(self, name_as: str = "feature", value_as: str = "feature_value") -> DataFrame:
         """One row per row and feature, nulls included."""
-        return melt(self._packed(self._doubles()), name_as, value_as)
-
-    def _packed(self, values: Iterable[str]) -> DataFrame:
-        return with_vector(self.frame, _array(values), self.names, (f.column for f in self.features))
-
-    def _doubles(self) -> list[str]:
-        return [f"double({quoted(feature.column)})" for feature in self.features]
+        return melt(self.packed(), name_as, value_as)
 
 
 def numeric_columns(df: DataFrame, exclude: Iterable[str] = ()) -> list[str]:
@@ -102,15 +100,29 @@ def vector_names(vectors: DataFrame) -> list[str]:
     return vectors.schema[VECTOR].metadata["names"]
 
 
-def pick(vectors: DataFrame, names: Iterable[str]) -> Column:
-    """The named features as an array, so that a fitted stage finds its inputs wherever they stand."""
+def pick(vectors: DataFrame, names: Iterable[str], change: ElementChange | None = None) -> Column:
+    """The named features as an array, so that a fitted stage finds its inputs wherever they stand.
+
+    ``change`` is applied to each value on the way, and is also given the value's place among ``names``.
+    """
     wanted, present = list(names), vector_names(vectors)
     if wanted == present:
-        return F.col(VECTOR)
-    positions = {name: position for position, name in enumerate(present)}
-    if absent := [name for name in wanted if name not in positions]:
+        return F.transform(VECTOR, change) if change else F.col(VECTOR)
+    places = {name: position for position, name in enumerate(present)}
+    if absent := [name for name in wanted if name not in places]:
         raise ValueError(f"the vectors lack the features {absent}")
-    return _array(f"{VECTOR}[{positions[name]}]" for name in wanted)
+    positions = constant_array((places[name] for name in wanted), "int")
+    # Repeating a reference to the vector computes it once. Named inside the loop, Spark could inline its whole
+    # expression there and compute it again for every element.
+    return F.transform(
+        F.array_repeat(VECTOR, len(wanted)),
+        lambda vector, place: change(vector[positions[place]], place) if change else vector[positions[place]],
+    )
+
+
+def model_input(packed: DataFrame, names: Sequence[str]) -> DataFrame:
+    """Keep the named features, in that order, with null in place of NaN and infinities."""
+    return with_vector(packed, pick(packed, names, lambda value, _: finite(value)), names)
 
 
 def name_at(vectors: DataFrame, position: str = "position") -> Column:
@@ -120,7 +132,9 @@ def name_at(vectors: DataFrame, position: str = "position") -> Column:
 
 def vector_cells(vectors: DataFrame, *keep: str) -> DataFrame:
     """One row per vector element, as ``position`` and ``value``."""
-    return vectors.select(*keep, F.posexplode(VECTOR).alias("position", "value"))
+    # For a plain explode Spark adds a filter on the array's size, which would compute every vector twice.
+    cells = vectors.select(*keep, F.posexplode_outer(VECTOR).alias("position", "value"))
+    return cells.where(F.col("position").isNotNull())
 
 
 def melt(vectors: DataFrame, name_as: str, value_as: str) -> DataFrame:
@@ -130,15 +144,5 @@ def melt(vectors: DataFrame, name_as: str, value_as: str) -> DataFrame:
     return cells.select(*others, name_at(vectors).alias(name_as), F.col("value").alias(value_as))
 
 
-def unpack(vectors: DataFrame) -> FeatureTable:
-    """Spread the vectors out into one column per feature."""
-    others = [column for column in vectors.columns if column != VECTOR]
-    names = vector_names(vectors)
-    columns = column_names(names, others)
-    values = (f"{VECTOR}[{position}] AS {quoted(column)}" for position, column in enumerate(columns))
-    frame = vectors.selectExpr(*map(quoted, others), *values)
-    return FeatureTable(frame, tuple(map(Feature, names, columns)))
-
-
 def _array(elements: Iterable[str]) -> Column:
     return F.expr(f"CAST(array({', '.join(elements)}) AS ARRAY<DOUBLE>)")

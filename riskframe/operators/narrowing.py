@@ -6,9 +6,11 @@ from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from riskframe.functions.names import quoted
-from riskframe.functions.numeric import FLOAT_MAX
+from riskframe.functions.numeric import FLOAT_MAX, finite, nan_to_null
+from riskframe.operators.features import vector_cells
 
 _INTEGER_BITS = {"tinyint": 8, "smallint": 16, "int": 32}
 
@@ -24,29 +26,21 @@ class TypeChange(NamedTuple):
 TYPE_CHANGE_SCHEMA = "column_name string, old_type string, new_type string, min_value double, max_value double"
 
 
-def narrow_types(df: DataFrame, also: Sequence[str] = ()) -> list[TypeChange]:
-    """Choose a type for every bigint and double column, and for the integer columns in ``also``.
+def narrow_types(packed: DataFrame, columns: Sequence[tuple[str, str]]) -> list[TypeChange]:
+    """Choose a type for each (name, type) of ``columns``, whose values ``packed`` holds in that order.
 
     An integer type must strictly enclose both extremes, so a maximum of 127 needs a smallint. A double
     becomes a float unless a finite value lies beyond the float range.
     """
-    columns = [(name, kind) for name, kind in df.dtypes if kind in ("bigint", "double") or name in also]
-    if not columns:
-        return []
-    values = ", ".join(f"double({quoted(name)})" for name, _ in columns)
-    ranges = df.sparkSession.sql(
-        """
-        SELECT pos, min(col), max(col), bool_or(abs(col) > :float_max AND abs(col) < double('inf'))
-        FROM {cells} WHERE NOT isnan(col) AND col IS NOT NULL GROUP BY pos
-        """,
-        args={"float_max": FLOAT_MAX},
-        cells=df.selectExpr(f"posexplode(array({values}))"),
+    value = nan_to_null(F.col("value"))
+    ranges = vector_cells(packed).groupBy("position").agg(
+        F.min(value), F.max(value), F.bool_or(F.abs(finite(value)) > FLOAT_MAX)
     )
     found = {position: extremes for position, *extremes in ranges.collect()}
     changes = []
     for position, (name, kind) in enumerate(columns):
         low, high, beyond_float = found.get(position, (None, None, False))
-        if kind == "double":
+        if kind in ("double", "float"):
             new_type = "double" if beyond_float else "float"
         else:
             new_type = _integer_type(low, high) or kind

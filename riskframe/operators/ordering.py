@@ -46,8 +46,7 @@ def with_running(
 
 def with_rank(df: DataFrame, group: Sequence[str], order: Sequence[str | Column], name: str) -> DataFrame:
     """Number each group's rows from 1. ``order`` must break all ties."""
-    counted = with_running(df, "sum", F.lit(1), group, order)
-    return counted.withColumn(name, F.col("running").cast("int")).drop("running", "total")
+    return _as_rank(with_running(df, "sum", F.lit(1), group, order), name)
 
 
 def top_k(df: DataFrame, k: int, group: Sequence[str], order: Sequence[str | Column], name: str) -> DataFrame:
@@ -57,9 +56,8 @@ def top_k(df: DataFrame, k: int, group: Sequence[str], order: Sequence[str | Col
     large group never meets in one task. Beyond it the rows are ranked in slices.
     """
     if k > int(df.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")):
-        ranked = with_rank(df, group, order, name)
-    else:
-        ranked = df.withColumn(name, F.row_number().over(Window.partitionBy(*group).orderBy(*order)))
+        return _as_rank(with_running(df, "sum", F.lit(1), group, order).where(F.col("running") <= k), name)
+    ranked = df.withColumn(name, F.row_number().over(Window.partitionBy(*group).orderBy(*order)))
     return ranked.where(F.col(name) <= k)
 
 
@@ -68,6 +66,10 @@ def range_sliced(df: DataFrame, order: Sequence[str | Column]) -> DataFrame:
     return df.repartitionByRange(*order).withColumn("_slice", F.spark_partition_id())
 
 
+def _as_rank(counted: DataFrame, name: str) -> DataFrame:
+    return counted.drop("total").withColumn("running", F.col("running").cast("int")).withColumnRenamed("running", name)
+
+
 def _within(df: DataFrame, how: str, value: Column, group: Sequence[str], order: Sequence) -> DataFrame:
     aggregate, _ = _RUNNING[how]
     whole = Window.partitionBy(*group)

@@ -4,13 +4,14 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType, NumericType, StringType, StructField
 
 from riskframe.functions.names import quoted, sql_literal
 from riskframe.functions.numeric import percent
-from riskframe.operators.features import numeric_columns
+from riskframe.operators.combine import stack
+from riskframe.operators.features import name_at, numeric_columns, vector_cells
 
 
 def column_profile(df: DataFrame, measures: Sequence[str], columns: Sequence[str] | None = None) -> DataFrame:
@@ -19,8 +20,12 @@ def column_profile(df: DataFrame, measures: Sequence[str], columns: Sequence[str
     The measures are ``column_type``, ``row_count``, ``value_count``, ``null_count``, ``min_value`` and
     ``max_value`` (of numbers, as doubles), and ``text_length`` (of text, in code points).
     """
-    names = {column: column for column in (df.columns if columns is None else columns)}
-    return _profiles(df, measures, names).select(F.inline("profiles"))
+    structs = []
+    for column in df.columns if columns is None else columns:
+        available = _measures(df.schema[column])
+        fields = ", ".join(f"{available[measure]} AS {measure}" for measure in measures)
+        structs.append(f"struct({sql_literal(column)} AS column_name, {fields})")
+    return df.selectExpr(f"inline(array({', '.join(structs)}))")
 
 
 def value_ranges(df: DataFrame) -> DataFrame:
@@ -28,34 +33,18 @@ def value_ranges(df: DataFrame) -> DataFrame:
     return column_profile(df, ["column_type", "min_value", "max_value", "value_count"], numeric_columns(df))
 
 
-def missing_profile(df: DataFrame, names: Mapping[str, str] | None = None) -> DataFrame:
-    """The columns that have missing values, ranked from the worst, with ties going by name.
+def missing_profile(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """Each table's columns that have missing values, ranked from the worst, with ties going by name."""
+    counts = {name: column_profile(table, ["null_count", "row_count"]) for name, table in tables.items()}
+    return _worst_first(stack(counts, "table_name"), ["table_name"], "column_name")
 
-    ``names`` maps the columns to look at to the names to report them under; by default, all as they are.
-    """
-    names = names or {column: column for column in df.columns}
-    worst_first = F.sort_array(
-        F.transform(
-            "profiles",
-            lambda column: F.struct(
-                (-column.null_count).alias("negated"),
-                column.column_name.alias("column_name"),
-                column.row_count.alias("row_count"),
-            ),
-        )
-    )
-    missing = -F.col("col.negated")
-    return (
-        _profiles(df, ["null_count", "row_count"], names)
-        .select(F.posexplode(worst_first))
-        .where(missing > 0)
-        .select(
-            "col.column_name",
-            missing.alias("missing_values"),
-            percent(missing, F.col("col.row_count")).alias("missing_percent"),
-            (F.col("pos") + 1).alias("missing_rank"),
-        )
+
+def missing_features(packed: DataFrame) -> DataFrame:
+    """The same ranking for the features of a packed table."""
+    counts = vector_cells(packed).groupBy("position").agg(
+        F.count_if(F.col("value").isNull()).alias("null_count"), F.count("*").alias("row_count")
     )
+    return _worst_first(counts.withColumn("feature", name_at(packed)), [], "feature")
 
 
 def key_audit(child: DataFrame, parents: DataFrame, key: str) -> DataFrame:
@@ -85,14 +74,15 @@ def key_audit(child: DataFrame, parents: DataFrame, key: str) -> DataFrame:
     )
 
 
-def _profiles(df: DataFrame, measures: Sequence[str], names: Mapping[str, str]) -> DataFrame:
-    """A single row whose array ``profiles`` has one struct per column."""
-    structs = []
-    for column, name in names.items():
-        available = _measures(df.schema[column])
-        fields = ", ".join(f"{available[measure]} AS {measure}" for measure in measures)
-        structs.append(f"struct({sql_literal(name)} AS column_name, {fields})")
-    return df.selectExpr(f"array({', '.join(structs)}) AS profiles")
+def _worst_first(counts: DataFrame, by: Sequence[str], name: str) -> DataFrame:
+    """``counts`` has one row per column, so its size does not grow with the data."""
+    return counts.where(F.col("null_count") > 0).select(
+        *by,
+        name,
+        F.col("null_count").alias("missing_values"),
+        percent(F.col("null_count"), F.col("row_count")).alias("missing_percent"),
+        F.row_number().over(Window.partitionBy(*by).orderBy(F.desc("null_count"), name)).alias("missing_rank"),
+    )
 
 
 def _measures(field: StructField) -> dict[str, str]:

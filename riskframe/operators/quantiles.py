@@ -1,77 +1,60 @@
 """Medians and quantile bins of every feature of a packed table at once.
 
 Spark's own ``median`` keeps all distinct values of a column in one task. Nothing here does: the values are
-first counted on a bounded grid, or summarised by a sketch, before anything is shuffled.
+first counted on a bounded grid, or thinned out, before anything is shuffled.
 """
 
 from __future__ import annotations
 
-import math
+from collections.abc import Iterator
 
-from pyspark.sql import DataFrame, Window
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from riskframe.functions.batches import to_matrix
 from riskframe.functions.names import constant_array
 from riskframe.functions.numeric import FLOAT_MAX, clamp, magnitude_cell
 from riskframe.operators.features import VECTOR, name_at, vector_cells, vector_names
 from riskframe.operators.ordering import MAX_WINDOW_ROWS, with_running
+from riskframe.storage import materialize, small_table
 
 _EVEN_CELLS = 1024
-# Beyond 128 groups in a task, Spark stops hashing sketch aggregates and sorts their input instead.
-_SKETCH_GROUPS = 100
+_CELLS_PER_SUMMARY = 2**23
 
 
 def exact_medians(vectors: DataFrame) -> list[float | None]:
-    """Each feature's median, which for an even count is the midpoint; None for a feature without values.
-
-    The first pass finds the one or two grid cells in which the middle values lie. The second pass ranks
-    only the values in those cells, and only for features whose cells hold more than one value.
-    """
-    width = len(vector_names(vectors))
-    values = _present_values(vectors)
-    brackets = {row.position: row for row in _middle_cells(values).collect()}
-    medians = {position: row.low for position, row in brackets.items() if row.low == row.high}
-    undecided = {position: row for position, row in brackets.items() if position not in medians}
-    if undecided:
-        bounds = [undecided[p].asDict() if p in undecided else None for p in range(width)]
-        bracket = constant_array(bounds, "struct<low: double, high: double>")[F.col("position")]
-        # Moving all other values onto the bracket's ends keeps the ranks, and lets them combine to two rows.
-        inside = F.least(F.greatest("value", bracket.low), bracket.high).alias("value")
-        counts = values.where(bracket.isNotNull()).groupBy("position", inside).agg(F.count("*").alias("rows"))
-        is_small = max(row.rows for row in undecided.values()) <= MAX_WINDOW_ROWS
-        ranked = with_running(counts, "sum", F.col("rows"), ["position"], ["value"], is_small=is_small)
-        middle = ranked.where(_holds_middle()).groupBy("position")
-        medians.update(middle.agg(F.min("value") / 2 + F.max("value") / 2).collect())
-    return [medians.get(position) for position in range(width)]
+    """Each feature's median, which for an even count is the midpoint; None for a feature without values."""
+    found = _medians(_present_values(vectors).withColumn("rows", F.lit(1)))
+    return [found.get(position, (0, None))[1] for position in range(len(vector_names(vectors)))]
 
 
 def approx_medians(vectors: DataFrame, rank_error: float = 0.001) -> DataFrame:
-    """``feature, value_count, approx_median`` of every feature that has values, in one pass.
+    """``feature, value_count, approx_median`` of every feature that has values, reading the rows only once.
 
-    Each estimate is one of the feature's values, at most ``rank_error`` of their number from the middle.
+    Each task sorts a bounded run of rows at a time, and lets the middle value of each short stretch stand for
+    the stretch. That moves no rank by more than ``rank_error`` of the run, so the median of what is left lies
+    within ``rank_error`` of the true middle. It is several times faster than ``percentile_approx``.
     """
-    if not 0 < rank_error < 1:
+    if not 0 <= rank_error < 1:
         raise ValueError(f"rank_error must lie between 0 and 1, not {rank_error}")
-    width = len(vector_names(vectors))
-    lanes = max(math.ceil(width / _SKETCH_GROUPS), 1)
-    sketches = []
-    for lane in range(lanes):
-        value = F.get(VECTOR, F.col("first") + lane)
-        sketches.append(
-            F.struct(
-                (F.col("first") + lane).alias("position"),
-                F.count(value).alias("value_count"),
-                F.percentile_approx(value, 0.5, math.ceil(1 / rank_error)).alias("approx_median"),
-            )
-        )
-    return (
-        vectors.select(VECTOR, F.explode(constant_array(range(0, width, lanes), "int")).alias("first"))
-        .groupBy("first")
-        .agg(F.array(*sketches).alias("sketches"))
-        .select(F.inline("sketches"))
-        .where(F.col("value_count") > 0)
-        .select(name_at(vectors).alias("feature"), "value_count", "approx_median")
-    )
+    names = vector_names(vectors)
+
+    def summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        run = []
+        for batch in batches:
+            run.append(to_matrix(batch[VECTOR]).T)
+            if sum(part.size for part in run) >= _CELLS_PER_SUMMARY:
+                yield _thinned(np.hstack(run), rank_error)
+                run = []
+        if run and names:
+            yield _thinned(np.hstack(run), rank_error)
+
+    summary = vectors.select(VECTOR).mapInArrow(summarise, "position bigint, value double, rows bigint")
+    found = _medians(materialize(summary, "summary"))
+    rows = [(names[position], *result) for position, result in sorted(found.items())]
+    return small_table(vectors.sparkSession, rows, "feature string, value_count bigint, approx_median double")
 
 
 def bin_edges(vectors: DataFrame, max_bins: int) -> list[list[float]]:
@@ -115,15 +98,47 @@ def _present_values(vectors: DataFrame) -> DataFrame:
     return vector_cells(vectors).where(F.col("value").isNotNull())
 
 
+def _thinned(columns: np.ndarray, rank_error: float) -> pa.RecordBatch:
+    parts = []
+    for position, column in enumerate(columns):
+        ascending = np.sort(column[~np.isnan(column)])
+        starts = np.arange(0, len(ascending), 2 * int(rank_error * len(ascending)) + 1)
+        rows = np.diff(starts, append=len(ascending))
+        values, firsts = np.unique(ascending[starts + rows // 2], return_index=True)
+        parts.append((np.full(len(values), position), values, np.add.reduceat(rows, firsts)))
+    return pa.record_batch([np.concatenate(part) for part in zip(*parts)], ["position", "value", "rows"])
+
+
+def _medians(values: DataFrame) -> dict[int, tuple[int, float]]:
+    """The count and exact median at each ``position``, where each ``value`` stands for some ``rows``.
+
+    The first pass finds the one or two grid cells in which the middle values lie. The second ranks only the
+    values in those cells, and only where the cells hold more than one value.
+    """
+    brackets = {row.position: row for row in _middle_cells(values).collect()}
+    medians = {position: row.low for position, row in brackets.items() if row.low == row.high}
+    if undecided := {position: row.asDict() for position, row in brackets.items() if position not in medians}:
+        bounds = map(undecided.get, range(max(undecided) + 1))
+        bracket = F.get(constant_array(bounds, "struct<low: double, high: double>"), "position")
+        # Moving all other values onto the bracket's ends keeps the ranks, and lets them combine to two rows.
+        inside = F.least(F.greatest("value", bracket.low), bracket.high).alias("value")
+        counts = values.where(bracket.isNotNull()).groupBy("position", inside).agg(F.sum("rows").alias("rows"))
+        is_small = max(row["rows"] for row in undecided.values()) <= MAX_WINDOW_ROWS
+        ranked = with_running(counts, "sum", F.col("rows"), ["position"], ["value"], is_small=is_small)
+        middle = ranked.where(_holds_middle()).groupBy("position")
+        medians.update(middle.agg(F.min("value") / 2 + F.max("value") / 2).collect())
+    return {position: (row.total, medians[position]) for position, row in brackets.items()}
+
+
 def _middle_cells(values: DataFrame) -> DataFrame:
     """Per feature, the extremes and the number of the values in the cells that hold the middle ranks."""
     cells = values.groupBy("position", magnitude_cell(F.col("value")).alias("cell")).agg(
-        F.count("*").alias("rows"), F.min("value").alias("low"), F.max("value").alias("high")
+        F.sum("rows").alias("rows"), F.min("value").alias("low"), F.max("value").alias("high")
     )
     return (
         _with_cell_ranks(cells)
         .where(_holds_middle())
-        .groupBy("position")
+        .groupBy("position", "total")
         .agg(F.min("low").alias("low"), F.max("high").alias("high"), F.sum("rows").alias("rows"))
     )
 
@@ -132,6 +147,6 @@ def _with_cell_ranks(cells: DataFrame) -> DataFrame:
     return with_running(cells, "sum", F.col("rows"), ["position"], ["cell"], is_small=True)
 
 
-def _holds_middle():
+def _holds_middle() -> Column:
     """At least half of the values lie in or below this row, and at least half in or above it."""
     return F.expr("2 * running >= total AND 2 * (running - rows) <= total")

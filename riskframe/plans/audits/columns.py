@@ -31,8 +31,7 @@ CLEANING_RULES = {
 
 def missing_value_profile(spark: SparkSession, folder: str) -> DataFrame:
     """For each loan table, the columns with null or NaN cells, worst first."""
-    tables = read_tables(spark, folder)
-    return stack({name: missing_profile(table) for name, table in tables.items()}, "table_name")
+    return missing_profile(read_tables(spark, folder))
 
 
 def column_ranges(spark: SparkSession, folder: str) -> DataFrame:

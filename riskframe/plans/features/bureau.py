@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping, Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from riskframe.functions.names import quoted
@@ -30,7 +32,7 @@ OUTLIER_RULES = (
 # Statistics of a loan's monthly reports.
 MONTH_STATISTICS = {"months_balance": ("min", "max", "size")}
 
-# Statistics of an applicant's loans; the last three columns are the monthly statistics above.
+# Statistics of an applicant's loans.
 LOAN_STATISTICS = {
     "days_credit": ("min", "max", "mean", "var"),
     "days_credit_enddate": ("min", "max", "mean"),
@@ -43,6 +45,10 @@ LOAN_STATISTICS = {
     "amt_credit_sum_limit": ("mean", "sum"),
     "amt_annuity": ("max", "mean"),
     "cnt_credit_prolong": ("sum",),
+}
+
+# Statistics, over an applicant's loans, of each loan's monthly statistics.
+LOAN_MONTH_STATISTICS = {
     "months_balance_min": ("min",),
     "months_balance_max": ("max",),
     "months_balance_size": ("mean", "sum"),
@@ -66,16 +72,19 @@ def build_bureau_features(
     Status shares are means of per-loan shares, so a long loan weighs no more than a short one. A loan
     without reports has null monthly statistics and is skipped by them.
     """
-    parts = concurrently(
-        bureau.sparkSession,
-        {
-            "loans": lambda: one_hot_all(clean(bureau, OUTLIER_RULES), null_category, keep=["credit_active"]),
-            "months": lambda: build_loan_months(bureau_balance, null_category),
-        },
-    )
-    loans = attach(parts["loans"], [parts["months"]], BUREAU_LOAN)
-    wanted = [item for prefix, where in SEGMENTS.items() for item in statistics(LOAN_STATISTICS, prefix, where)]
-    return rollup(loans.frame, APPLICANT, wanted + shares(loans.of_kind(CATEGORY), "buro"))
+
+    def own_columns() -> FeatureTable:
+        loans = one_hot_all(clean(bureau, OUTLIER_RULES), null_category, keep=["credit_active"])
+        return _by_applicant(loans, LOAN_STATISTICS)
+
+    def monthly_reports() -> FeatureTable:
+        # Rolled up apart, so that only these three columns of a loan are shuffled to meet its reports.
+        links = FeatureTable(bureau.select(BUREAU_LOAN, APPLICANT, "credit_active"))
+        loans = attach(links, [build_loan_months(bureau_balance, null_category)], BUREAU_LOAN)
+        return _by_applicant(loans, LOAN_MONTH_STATISTICS)
+
+    parts = concurrently(bureau.sparkSession, {"loans": own_columns, "months": monthly_reports})
+    return attach(parts["loans"], [parts["months"]], APPLICANT)
 
 
 def bureau_outlier_cleaning(spark: SparkSession, folder: str) -> DataFrame:
@@ -106,3 +115,8 @@ def bureau_category_shares(spark: SparkSession, folder: str) -> DataFrame:
     """Per applicant and feature, the share of outside loans in a category or of their months in a status."""
     features = build_bureau_features(**read_tables(spark, folder, BUREAU_TABLES))
     return features.only(CATEGORY).long(value_as="share")
+
+
+def _by_applicant(loans: FeatureTable, spec: Mapping[str, Sequence[str]]) -> FeatureTable:
+    wanted = [statistic for prefix, where in SEGMENTS.items() for statistic in statistics(spec, prefix, where)]
+    return rollup(loans.frame, APPLICANT, wanted + shares(loans.of_kind(CATEGORY), "buro"))

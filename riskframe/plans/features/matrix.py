@@ -3,14 +3,26 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame, SparkSession
-
-from riskframe.operators.combine import attach
-from riskframe.operators.features import CATEGORY, NUMERIC, FeatureTable, split_by_label, vector_names
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
+
+from riskframe.functions.names import quoted
+from riskframe.operators.combine import attach, attach_packed
+from riskframe.operators.features import (
+    CATEGORY,
+    NUMERIC,
+    VECTOR,
+    Feature,
+    FeatureTable,
+    model_input,
+    split_by_label,
+    vector_names,
+)
 from riskframe.operators.narrowing import TYPE_CHANGE_SCHEMA, TypeChange, apply_types, narrow_types
-from riskframe.operators.profiling import missing_profile
+from riskframe.operators.profiling import missing_features
 from riskframe.plans.features.applications import SOURCE, build_application_features
 from riskframe.plans.features.bureau import build_bureau_features
 from riskframe.plans.features.cards import build_card_features
@@ -32,6 +44,58 @@ class MatrixOptions(ReadOptions):
     narrow: bool = False
 
 
+@dataclass(frozen=True)
+class Matrix:
+    """The matrix before its parts are joined. An applicant without some kind of history gets nulls for it."""
+
+    application: FeatureTable
+    history: Sequence[FeatureTable]
+
+    @property
+    def features(self) -> list[Feature]:
+        """All features in name order, which is their order in the vectors."""
+        parts = (self.application, *self.history)
+        return sorted((feature for part in parts for feature in part.features), key=lambda f: f.name)
+
+    def only(self, kind: str) -> Matrix:
+        return Matrix(self.application.only(kind), [part.only(kind) for part in self.history])
+
+    def wide(self) -> FeatureTable:
+        """One typed column per feature."""
+        return attach(self.application, self.history, APPLICANT)
+
+    def packed(self) -> DataFrame:
+        """All values as they are, in one array."""
+        return attach_packed(self.application.packed(), [part.packed() for part in self.history], APPLICANT)
+
+    def vectors(self, narrow: bool = False) -> DataFrame:
+        """Model input: one array in name order, in which infinities are missing."""
+        if narrow:
+            packed = self.narrowed()[0].packed().withColumn(APPLICANT, F.col(APPLICANT).cast("bigint"))
+        else:
+            packed = self.packed()
+        return model_input(packed, [feature.name for feature in self.features])
+
+    def narrowed(self) -> tuple[FeatureTable, list[TypeChange]]:
+        """The wide form with its id, 64-bit features and indicators in the narrowest types, and the changes."""
+        wide = self.wide()
+        types = dict(wide.frame.dtypes)
+        columns = [*(feature.column for feature in wide.features), APPLICANT]
+        values = self.packed().withColumn(VECTOR, F.array_append(VECTOR, F.col(APPLICANT).cast("double")))
+        indicators = {feature.column for feature in wide.of_kind(CATEGORY)}
+        changes = [
+            change
+            for change in narrow_types(values, [(column, types[column]) for column in columns])
+            if change.old_type in ("bigint", "double") or change.column_name in indicators
+        ]
+        return replace(wide, frame=apply_types(wide.frame, changes)), changes
+
+    def catalog(self) -> DataFrame:
+        rows = [(f.name, f.kind, f.origin, number, f.column) for number, f in enumerate(self.features)]
+        schema = "feature string, kind string, origin string, feature_no int, column_name string"
+        return small_table(self.application.frame.sparkSession, rows, schema)
+
+
 def build_history_features(tables: Tables) -> list[FeatureTable]:
     """The five roll-ups by applicant. Their vocabularies are learned side by side."""
     builders = {
@@ -45,11 +109,8 @@ def build_history_features(tables: Tables) -> list[FeatureTable]:
     return [rollup.from_origin(origin) for origin, rollup in rollups.items()]
 
 
-def build_matrix(tables: Tables) -> FeatureTable:
-    """The wide matrix, with its features in name order. An applicant without some history has nulls there.
-
-    Without ``application_test`` in ``tables``, categories and codes are learned from training rows alone.
-    """
+def build_matrix(tables: Tables) -> Matrix:
+    """Without ``application_test`` in ``tables``, categories and codes are learned from training rows alone."""
     parts = concurrently(
         tables["application_train"].sparkSession,
         {
@@ -57,58 +118,40 @@ def build_matrix(tables: Tables) -> FeatureTable:
             "history": lambda: build_history_features(tables),
         },
     )
-    return attach(parts["application"], parts["history"], APPLICANT).sorted_by_name()
-
+    return Matrix(**parts)
 
-def narrow_matrix(matrix: FeatureTable) -> tuple[FeatureTable, list[TypeChange]]:
-    """The matrix in the narrowest types that hold its values, indicators included, and what was changed."""
-    changes = narrow_types(matrix.frame, also=[feature.column for feature in matrix.of_kind(CATEGORY)])
-    return replace(matrix, frame=apply_types(matrix.frame, changes)), changes
 
+def load_matrix(spark: SparkSession, folder: str) -> Matrix:
+    """The matrix of all eight inputs in ``folder``."""
+    return build_matrix(read_tables(spark, folder))
 
-def load_matrix(
-    spark: SparkSession, folder: str, options: MatrixOptions = MatrixOptions(), training_only: bool = False
-) -> FeatureTable:
-    """Read the inputs in ``folder`` and build their matrix."""
-    matrix = build_matrix(read_tables(spark, folder, TRAINING_TABLES if training_only else LOAN_TABLES, options))
-    if options.narrow:
-        matrix, _ = narrow_matrix(replace(matrix, frame=materialize(matrix.frame, "matrix")))
-    return matrix
 
-
-def store_vectors(vectors: DataFrame, path: str | None = None) -> DataFrame:
-    """Write packed features, with their names, to ``path`` or a scratch folder, and report their shape."""
-    stored = write_table(vectors, path) if path else materialize(vectors, "vectors")
-    log.info("feature matrix: %d rows, %d feature columns", stored.count(), len(vector_names(stored)))
-    return stored
+def store_vectors(spark: SparkSession, folder: str, options: MatrixOptions = MatrixOptions()) -> DataFrame:
+    """The vectors of all applicants, computed once for a job that reads them many times."""
+    return _store(_vectors(spark, folder, LOAN_TABLES, options))
 
 
 def store_training_matrix(
     spark: SparkSession, folder: str, path: str | None = None, options: MatrixOptions = MatrixOptions()
 ) -> DataFrame:
-    """Build and keep the labelled vectors of the seven training inputs, for every trial of a search to reuse."""
-    labelled, _ = split_by_label(load_matrix(spark, folder, options, training_only=True).vectors(), TARGET)
-    return store_vectors(labelled.drop(SOURCE), path)
+    """Keep the labelled vectors of the seven training inputs, with their names, at ``path`` or in scratch."""
+    labelled, _ = split_by_label(_vectors(spark, folder, TRAINING_TABLES, options), TARGET)
+    return _store(labelled, path)
 
 
 def write_matrix(
     spark: SparkSession, input_folder: str, output_folder: str, options: MatrixOptions = MatrixOptions()
 ) -> None:
     """Write the wide ``matrix``, and a ``catalog`` that says which column holds which feature."""
-    matrix = load_matrix(spark, input_folder, options)
-    write_table(matrix.frame, f"{output_folder}/matrix")
-    write_table(catalog(matrix), f"{output_folder}/catalog")
-
-
-def catalog(matrix: FeatureTable) -> DataFrame:
-    rows = [(f.name, f.kind, f.origin, number, f.column) for number, f in enumerate(matrix.features)]
-    schema = "feature string, kind string, origin string, feature_no int, column_name string"
-    return small_table(matrix.frame.sparkSession, rows, schema)
+    matrix = build_matrix(read_tables(spark, input_folder, LOAN_TABLES, options))
+    write_table((matrix.narrowed()[0] if options.narrow else matrix.wide()).frame, f"{output_folder}/matrix")
+    write_table(matrix.catalog(), f"{output_folder}/catalog")
 
 
 def feature_matrix(spark: SparkSession, folder: str) -> DataFrame:
     """Every applicant with all numeric features: the part of the matrix whose names do not come from data."""
-    return load_matrix(spark, folder).only(NUMERIC).frame
+    wide = load_matrix(spark, folder).only(NUMERIC).wide()
+    return wide.frame.selectExpr(SOURCE, APPLICANT, TARGET, *(quoted(f.column) for f in wide.features))
 
 
 def training_matrix(spark: SparkSession, folder: str) -> DataFrame:
@@ -118,17 +161,28 @@ def training_matrix(spark: SparkSession, folder: str) -> DataFrame:
 
 def feature_catalog(spark: SparkSession, folder: str) -> DataFrame:
     """Every model feature with its kind, the table it comes from and its place in the vectors."""
-    return catalog(load_matrix(spark, folder)).drop("column_name")
+    return load_matrix(spark, folder).catalog().drop("column_name")
 
 
 def matrix_missing_profile(spark: SparkSession, folder: str) -> DataFrame:
     """The features that are missing for some applicants after cleaning and joining, worst first."""
-    matrix = load_matrix(spark, folder)
-    profile = missing_profile(matrix.frame, {feature.column: feature.name for feature in matrix.features})
-    return profile.withColumnRenamed("column_name", "feature")
+    return missing_features(load_matrix(spark, folder).packed())
 
 
 def matrix_numeric_downcast(spark: SparkSession, folder: str) -> DataFrame:
     """The range and narrowest type of the id and of each 64-bit numeric feature."""
-    _, changes = narrow_matrix(load_matrix(spark, folder).only(NUMERIC))
+    _, changes = load_matrix(spark, folder).only(NUMERIC).narrowed()
     return small_table(spark, changes, TYPE_CHANGE_SCHEMA)
+
+
+def _vectors(spark: SparkSession, folder: str, names: Sequence[str], options: MatrixOptions) -> DataFrame:
+    matrix = build_matrix(read_tables(spark, folder, names, options))
+    return matrix.vectors(options.narrow).select(APPLICANT, TARGET, VECTOR)
+
+
+def _store(vectors: DataFrame, path: str | None = None) -> DataFrame:
+    written = Observation()
+    counted = vectors.observe(written, F.count("*").alias("rows"))
+    stored = write_table(counted, path) if path else materialize(counted, "vectors")
+    log.info("feature matrix: %d rows, %d feature columns", written.get["rows"], len(vector_names(stored)))
+    return stored

@@ -1,7 +1,7 @@
 -- Early stopping on each run's mean curve, over the rounds that all its folds have.
 WITH points AS (
     SELECT *, (count(DISTINCT fold) OVER (PARTITION BY run_id))::INT AS fold_count
-    FROM (SELECT DISTINCT * FROM validation_curves WHERE auc BETWEEN 0 AND 1)
+    FROM (SELECT DISTINCT * FROM validation_curves WHERE auc BETWEEN 0 AND 1 AND NOT isnan(auc))
 ), means AS (
     SELECT run_id, fold_count, round_no, round(avg(auc), 9) AS mean
     FROM points GROUP BY run_id, fold_count, round_no HAVING count(*) = fold_count

@@ -17,6 +17,8 @@ SETTINGS = {
     "spark.ui.showConsoleProgress": "false",
     # One feature matrix compiles more classes than the default cache of 100 holds.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # The JVM never compiles a longer method, and wide projections would otherwise be fused into such.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
 }
 
 

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from riskframe.functions.cells import narrowest_type, present
 from riskframe.functions.names import quoted
+from riskframe.functions.numeric import nan_to_null
 from riskframe.sources.schemas import TableSchema
 
 # RFC 4180: a quote inside a quoted cell is doubled, and spaces belong to the value.
@@ -76,8 +77,10 @@ def _infer_types(cells: DataFrame, columns: Sequence[str]) -> dict[str, str]:
 
 
 def _checked_cast(name: str, data_type: str, source: str) -> Column:
-    text = present(F.col(quoted(name)))
+    cell = F.col(quoted(name))
     if data_type == "string":
-        return text
-    complaint = F.concat(F.lit(f"{source}: column {name} is declared {data_type} but holds "), text)
-    return F.when(text.isNotNull(), F.coalesce(text.try_cast(data_type), F.raise_error(complaint)))
+        return present(cell)
+    # The spellings of "missing" are looked up only for the few cells that are no number.
+    number = nan_to_null(cell.try_cast(data_type)) if data_type == "double" else cell.try_cast(data_type)
+    complaint = F.concat(F.lit(f"{source}: column {name} is declared {data_type} but holds "), cell)
+    return F.coalesce(number, F.when(present(cell).isNotNull(), F.raise_error(complaint)))

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskframe.functions.cells import narrowest_type, present, split_cells, typed
+from riskframe.functions.names import sql_literal
 from riskframe.operators.combine import broadcast_if_small
 from riskframe.operators.ordering import top_k, with_running
 
@@ -35,15 +36,14 @@ def parse_records(lines: DataFrame, columns: Mapping[str, str], key: str) -> Dat
     The other verdicts are, in this order, "malformed" (broken quoting or more cells than the header),
     "bad_number" and "no_id". Header names match in any case and order; absent columns and cells are null.
     """
-    names = F.transform("header", lambda name: F.lower(name))
-    places = F.array(*(F.array_position(names, name).cast("int") - 1 for name in columns))
-    layouts = _headers(lines).select("file_name", F.size("header").alias("width"), places.alias("places"))
-    texts = _with_cells(lines, layouts).select(
+    header = _headers(lines).withColumn("header", F.transform("header", lambda name: F.lower(name)))
+    places = (f"int(array_position(header, {sql_literal(name)})) - 1 AS _{name}_at" for name in columns)
+    texts = _with_cells(lines, header.selectExpr("file_name", "size(header) AS width", *places)).select(
         "file_name",
         "line_no",
         "line_text",
         _well_formed().alias("well_formed"),
-        *(present(F.get("cells", F.col("places")[n])).alias(f"_{name}") for n, name in enumerate(columns)),
+        *(present(F.get("cells", f"_{name}_at")).alias(f"_{name}") for name in columns),
     )
     values = texts.withColumns({name: typed(F.col(f"_{name}"), kind) for name, kind in columns.items()})
     unreadable = F.expr(" OR ".join(f"(_{name} IS NOT NULL AND {name} IS NULL)" for name in columns))

@@ -13,7 +13,8 @@ from riskframe.operators.ordering import with_rank
 
 def widen_trials(trials: DataFrame, parameters: Iterable[str]) -> DataFrame:
     """Add one column per parameter: the finite amount of the last entry in ``params`` with its name."""
-    return trials.withColumns({name: finite(_last_amount(name)) for name in parameters})
+    latest_first = trials.withColumn("_names", F.reverse("params.param"))
+    return latest_first.withColumns({name: finite(_last_amount(name)) for name in parameters}).drop("_names")
 
 
 def leaderboard(trials: DataFrame, by: Sequence[str]) -> DataFrame:
@@ -35,7 +36,8 @@ def best_trials(trials: DataFrame, by: Sequence[str]) -> DataFrame:
 
 
 def _last_amount(name: str) -> Column:
-    return F.try_element_at(F.filter("params", lambda entry: entry.param == name), F.lit(-1)).amount
+    # An absent name has place 0, which points just past the end of the list.
+    return F.get("params", F.size("params") - F.array_position("_names", name).cast("int")).amount
 
 
 def _is_finished() -> Column:

@@ -1,9 +1,12 @@
 """Compare tables regardless of row and column order, with a tolerance for sums of doubles."""
 
+import contextlib
+import io
 import math
 from pathlib import Path
 
 import duckdb
+import numpy as np
 import pyarrow as pa
 
 
@@ -24,6 +27,19 @@ def assert_same_table(actual: pa.Table, expected: pa.Table, tolerance: float = 1
             assert not wrong, f"row {mine[:3]}: {wrong}"
 
 
+def pairwise_auc(labels, scores) -> float | None:
+    """The AUC by its definition, from all pairs of a positive and a negative."""
+    labels, scores = np.asarray(labels), np.asarray(scores)
+    positive, negative = scores[labels == 1, None], scores[labels == 0]
+    return ((positive > negative) + (positive == negative) / 2).mean() if positive.size * negative.size else None
+
+
+def physical_plan(df) -> str:
+    with contextlib.redirect_stdout(io.StringIO()) as text:
+        df.explain()
+    return text.getvalue()
+
+
 def _types(table: pa.Table) -> dict[str, str]:
     return {f.name: f"{f.type.value_type}[]" if pa.types.is_list(f.type) else str(f.type) for f in table.schema}
 

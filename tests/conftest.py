@@ -5,6 +5,7 @@ import os
 import pytest
 
 from riskframe.session import build_session
+from tests.rough import write_rough_copy
 
 
 @pytest.fixture(scope="session")
@@ -30,3 +31,19 @@ def small_data():
 @pytest.fixture(scope="session")
 def large_data():
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+
+
+@pytest.fixture
+def many_partitions(spark):
+    """Keep small shuffles spread over several tasks, as large ones are."""
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    yield
+    spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+
+
+@pytest.fixture(scope="session")
+def rough_data(tiny_data, tmp_path_factory):
+    """The smallest tables, made harder by ``roughen``."""
+    folder = tmp_path_factory.mktemp("rough")
+    write_rough_copy(tiny_data, folder)
+    return str(folder)
