@@ -43,8 +43,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
 
 def _load(spark: SparkSession, args: argparse.Namespace) -> None:
     """Convert the eight CSV files to Parquet tables, with a report on what was loaded."""
-    report = load_csv_files(spark, args.input, args.output, multi_line=not args.single_line)
-    write_table(report, f"{args.output}/load_report")
+    write_table(load_csv_files(spark, args.input, args.output), f"{args.output}/load_report")
 
 
 def _audit(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -85,7 +84,7 @@ def _search(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _options(args: argparse.Namespace) -> MatrixOptions:
-    return MatrixOptions(num_rows=args.num_rows, multi_line=not args.single_line, narrow=args.narrow)
+    return MatrixOptions(num_rows=args.num_rows, narrow=args.narrow)
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -100,14 +99,14 @@ def _parser() -> argparse.ArgumentParser:
         command.set_defaults(run=run)
         return command
 
-    load, _, features = job("load", _load), job("audit", _audit), job("features", _features)
-    ensemble, validate = job("ensemble", _ensemble), job("cross-validate", _cross_validate)
-    network, search = job("network", _network), job("search", _search)
+    job("load", _load)
+    job("audit", _audit)
+    features = job("features", _features)
+    ensemble = job("ensemble", _ensemble)
+    validate = job("cross-validate", _cross_validate)
+    network = job("network", _network)
+    search = job("search", _search)
 
-    for command in (load, features, ensemble, validate, network, search):
-        command.add_argument(
-            "--single-line", action="store_true", help="no CSV cell holds a line break, so files may be split"
-        )
     for command in (features, ensemble, validate, network, search):
         command.add_argument("--num-rows", type=int, help="read only the first rows of each input")
         command.add_argument("--narrow", action="store_true", help="narrow the matrix's numeric types")

@@ -22,7 +22,7 @@ from riskframe.operators.metrics import PROBABILITY_CLIP
 log = logging.getLogger(__name__)
 
 # Margins are stored after this many trees. Until then each pass applies the newer trees afresh.
-STRETCH_TREES = 20
+STRETCH_TREES = 10
 
 
 class Booster:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass, replace
 
@@ -90,9 +91,11 @@ def split_by_label(df: DataFrame, label: str) -> tuple[DataFrame, DataFrame]:
 
 def with_vector(df: DataFrame, values: Column, names: Iterable[str], drop: Iterable[str] = ()) -> DataFrame:
     """Set the vector column. The names go into its metadata, which Parquet files keep."""
-    dropped = {VECTOR, *drop}
+    names, dropped = list(names), {VECTOR, *drop}
+    if repeated := [name for name, count in Counter(names).items() if count > 1]:
+        raise ValueError(f"several features share the names {repeated}")
     kept = (quoted(column) for column in df.columns if column not in dropped)
-    return df.select(*kept, values.alias(VECTOR, metadata={"names": list(names)}))
+    return df.select(*kept, values.alias(VECTOR, metadata={"names": names}))
 
 
 def vector_names(vectors: DataFrame) -> list[str]:
@@ -112,8 +115,8 @@ def pick(vectors: DataFrame, names: Iterable[str], change: ElementChange | None
     if absent := [name for name in wanted if name not in places]:
         raise ValueError(f"the vectors lack the features {absent}")
     positions = constant_array((places[name] for name in wanted), "int")
-    # Repeating a reference to the vector computes it once. Named inside the loop, Spark could inline its whole
-    # expression there and compute it again for every element.
+    # Repeating the vector copies nothing and computes it once. If it were named inside the loop, Spark could
+    # inline its whole expression there and compute it again for every element.
     return F.transform(
         F.array_repeat(VECTOR, len(wanted)),
         lambda vector, place: change(vector[positions[place]], place) if change else vector[positions[place]],

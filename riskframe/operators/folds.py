@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from riskframe.functions.numeric import key_hash, whole_quotient
 from riskframe.operators.ordering import with_running
 
-_SLICE_BITS = 14
+_SLICES_PER_PARTITION = 8
 
 
 @dataclass(frozen=True)
@@ -35,13 +35,14 @@ class Folds:
         Rows are ranked by a seeded hash of their unique key and dealt in turn, so sizes differ by at most 1
         and neither row order nor partitioning matters. The hash's top bits spread the ranking over tasks.
         """
+        slices = _SLICES_PER_PARTITION * int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
         ranked = with_running(
             df.where(F.col(label).isNotNull()).withColumn("_draw", key_hash(F.col(key), self.seed)),
             "sum",
             F.lit(1),
             group=[label] if self.stratified else [],
             order=["_draw", key],
-            slice_by=F.shiftright("_draw", 64 - _SLICE_BITS),
+            slice_by=F.shiftright("_draw", 64 - slices.bit_length()),
         )
         fold = (F.col("running") - 1) % self.count + 1
         size = whole_quotient(F.col("total") - fold, self.count) + 1

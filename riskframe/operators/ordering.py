@@ -20,6 +20,11 @@ MAX_WINDOW_ROWS = 200_000
 _RUNNING = {"sum": (F.sum, operator.add), "max": (F.max, F.greatest)}
 
 
+def has_small_groups(df: DataFrame, group: Sequence[str]) -> bool:
+    """Whether every group is small enough for one task. This runs a count."""
+    return df.groupBy(*group).count().where(F.col("count") > MAX_WINDOW_ROWS).isEmpty()
+
+
 def with_running(
     df: DataFrame,
     how: str,
@@ -38,15 +43,17 @@ def with_running(
     """
     if slice_by is not None:
         return _across_slices(df.withColumn("_slice", slice_by), how, value, group, order)
-    if is_small or df.groupBy(*group).count().where(F.col("count") > MAX_WINDOW_ROWS).isEmpty():
+    if is_small or has_small_groups(df, group):
         return _within(df, how, value, group, order)
     # The sampled bounds can differ between two runs of a plan, so the slices are fixed by writing them.
     return _across_slices(materialize(range_sliced(df, [*group, *order]), "slices"), how, value, group, order)
 
 
-def with_rank(df: DataFrame, group: Sequence[str], order: Sequence[str | Column], name: str) -> DataFrame:
+def with_rank(
+    df: DataFrame, group: Sequence[str], order: Sequence[str | Column], name: str, is_small: bool = False
+) -> DataFrame:
     """Number each group's rows from 1. ``order`` must break all ties."""
-    return _as_rank(with_running(df, "sum", F.lit(1), group, order), name)
+    return _as_rank(with_running(df, "sum", F.lit(1), group, order, is_small=is_small), name)
 
 
 def top_k(df: DataFrame, k: int, group: Sequence[str], order: Sequence[str | Column], name: str) -> DataFrame:

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from riskframe.functions.batches import to_matrix
 from riskframe.functions.names import constant_array
 from riskframe.functions.numeric import FLOAT_MAX, clamp, magnitude_cell
-from riskframe.operators.features import VECTOR, name_at, vector_cells, vector_names
+from riskframe.operators.features import VECTOR, vector_cells, vector_names
 from riskframe.operators.ordering import MAX_WINDOW_ROWS, with_running
 from riskframe.storage import materialize, small_table
 

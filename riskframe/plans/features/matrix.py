@@ -31,16 +31,17 @@ from riskframe.plans.features.pos_cash import build_pos_cash_features
 from riskframe.plans.features.previous import build_previous_features
 from riskframe.session import concurrently
 from riskframe.sources.schemas import APPLICANT, LOAN_TABLES, TARGET, TRAINING_TABLES
-from riskframe.sources.tables import ReadOptions, Tables, read_tables
+from riskframe.sources.tables import Tables, read_tables
 from riskframe.storage import materialize, small_table, write_table
 
 log = logging.getLogger(__name__)
 
 
 @dataclass(frozen=True)
-class MatrixOptions(ReadOptions):
-    """How to read the inputs, and whether to ``narrow`` the matrix's numeric types before using it."""
+class MatrixOptions:
+    """``num_rows`` reads only the first rows of each input; ``narrow`` narrows the matrix's numeric types."""
 
+    num_rows: int | None = None
     narrow: bool = False
 
 
@@ -143,7 +144,7 @@ def write_matrix(
     spark: SparkSession, input_folder: str, output_folder: str, options: MatrixOptions = MatrixOptions()
 ) -> None:
     """Write the wide ``matrix``, and a ``catalog`` that says which column holds which feature."""
-    matrix = build_matrix(read_tables(spark, input_folder, LOAN_TABLES, options))
+    matrix = build_matrix(read_tables(spark, input_folder, LOAN_TABLES, options.num_rows))
     write_table((matrix.narrowed()[0] if options.narrow else matrix.wide()).frame, f"{output_folder}/matrix")
     write_table(matrix.catalog(), f"{output_folder}/catalog")
 
@@ -176,7 +177,7 @@ def matrix_numeric_downcast(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _vectors(spark: SparkSession, folder: str, names: Sequence[str], options: MatrixOptions) -> DataFrame:
-    matrix = build_matrix(read_tables(spark, folder, names, options))
+    matrix = build_matrix(read_tables(spark, folder, names, options.num_rows))
     return matrix.vectors(options.narrow).select(APPLICANT, TARGET, VECTOR)
 
 

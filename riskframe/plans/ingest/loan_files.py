@@ -19,11 +19,7 @@ LOAD_MEASURES = ("row_count", "null_count", "min_value", "max_value", "text_leng
 
 
 def load_csv_files(
-    spark: SparkSession,
-    input_folder: str,
-    output_folder: str,
-    schemas: Mapping[str, TableSchema] = SCHEMAS,
-    multi_line: bool = True,
+    spark: SparkSession, input_folder: str, output_folder: str, schemas: Mapping[str, TableSchema] = SCHEMAS
 ) -> DataFrame:
     """Write ``NAME.parquet`` for every input, in place of an earlier load, and describe what was written.
 
@@ -32,7 +28,7 @@ def load_csv_files(
 
     def read(name: str) -> DataFrame:
         path, _ = locate(spark, input_folder, name, formats=["csv"])
-        return read_csv(spark, path, schemas[name].strict(), multi_line=multi_line)
+        return read_csv(spark, path, schemas[name].strict())
 
     def store(name: str, table: DataFrame) -> DataFrame:
         return column_profile(write_table(table, f"{output_folder}/{name}.parquet"), LOAD_MEASURES)

@@ -3,10 +3,8 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from riskframe.operators.importance import leading_feature_folds, ranked_features
-from riskframe.operators.ordering import with_rank
+from riskframe.operators.importance import importance_chart, ranked_features
 from riskframe.sources.tables import read_table
 
 
@@ -17,6 +15,5 @@ def mean_feature_importance(spark: SparkSession, folder: str) -> DataFrame:
 
 def top_feature_folds(spark: SparkSession, folder: str) -> DataFrame:
     """The data of each run's importance chart: the per-fold rows of its 40 leading features, ranked."""
-    rows = leading_feature_folds(read_table(spark, folder, "fold_importances"), ["run_id"])
-    chart = rows.select("run_id", "fold", "feature", "importance", "feature_rank")
-    return with_rank(chart, ["run_id"], [F.desc("importance"), "feature", "fold"], "row_rank")
+    chart = importance_chart(read_table(spark, folder, "fold_importances"), ["run_id"])
+    return chart.select("run_id", "fold", "feature", "importance", "feature_rank", "row_rank")

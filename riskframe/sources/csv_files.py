@@ -19,26 +19,20 @@ CSV_DIALECT = {
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
+MAX_WHOLE_FILE_BYTES = 128 * 2**20
 
 
 def read_csv(
-    spark: SparkSession,
-    path: str,
-    schema: TableSchema | None = None,
-    num_rows: int | None = None,
-    multi_line: bool = True,
+    spark: SparkSession, path: str, schema: TableSchema | None = None, num_rows: int | None = None
 ) -> DataFrame:
     """Read a headed CSV file, or a folder of them with one layout, under lower-case column names.
 
     Declared columns are found by name, and the types of all others are inferred from all their cells. Every
     spelling of "missing" becomes null. A number that cannot be read fails the job rather than getting lost.
     ``num_rows`` keeps the first rows in file order.
-
-    ``multi_line`` lets quoted cells hold line breaks, at the price of one task per file. Turn it off for
-    very large single files without them, which Spark can then split.
     """
     schema = schema or TableSchema()
-    raw = spark.read.csv(path, multiLine=multi_line, enforceSchema=False, **CSV_DIALECT)
+    raw = spark.read.csv(path, multiLine=not _can_split(spark, path), enforceSchema=False, **CSV_DIALECT)
     schema.check((name.lower() for name in raw.columns), path)
     cells = first_rows(raw, num_rows).toDF(*(name.lower() for name in raw.columns))
     inferred = _infer_types(cells, [name for name in cells.columns if name not in schema.types])
@@ -71,6 +65,17 @@ def first_rows(scan: DataFrame, num_rows: int | None) -> DataFrame:
     return scan.withColumn("_place", place).orderBy("_place").limit(num_rows).drop("_place")
 
 
+def _can_split(spark: SparkSession, path: str) -> bool:
+    """Whether to cut the files at line ends, which is safe only if no quoted cell spans lines.
+
+    Files that fit one task are read whole. Larger ones are first searched for a line with an open quote.
+    """
+    sizes = spark.read.load(path, "binaryFile").select("length")
+    if sizes.where(F.col("length") > MAX_WHOLE_FILE_BYTES).isEmpty():
+        return False
+    return spark.read.text(path).where(F.regexp_count("value", F.lit('"')) % 2 == 1).isEmpty()
+
+
 def _infer_types(cells: DataFrame, columns: Sequence[str]) -> dict[str, str]:
     types = [narrowest_type(present(F.col(quoted(name)))) for name in columns]
     return dict(zip(columns, cells.agg(*types).first())) if columns else {}

@@ -10,7 +10,8 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
+from dataclasses import asdict, dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,6 +23,24 @@ from riskframe.storage import Folder, write_table
 MAX_LAYERS = 16
 
 
+@dataclass(frozen=True)
+class _Manifest:
+    """The table's layers from the oldest, and the merged delivery numbers as runs of [first, last]."""
+
+    version: int = 0
+    layers: Sequence[str] = ()
+    deliveries: Sequence[Sequence[int]] = ()
+
+    def has(self, delivery: int) -> bool:
+        return any(first <= delivery <= last for first, last in self.deliveries)
+
+    def after(self, delivery: int, layers: Sequence[str]) -> _Manifest:
+        runs = [[first, delivery if last == delivery - 1 else last] for first, last in self.deliveries]
+        if all(last != delivery for _, last in runs):
+            runs.append([delivery, delivery])
+        return _Manifest(self.version + 1, layers, runs)
+
+
 class RollupTable:
     """Features by the roll-up's first key. One job at a time may merge into it.
 
@@ -41,11 +60,10 @@ class RollupTable:
 
     def merge(self, pieces: DataFrame, delivery: int) -> bool:
         """Insert or update the keys in a delivery's ``pieces``; False if that delivery was merged before."""
-        deliveries, layers = self._manifest()
-        if delivery in deliveries:
+        manifest = self._manifest()
+        if manifest.has(delivery):
             return False
-        version = f"{len(deliveries) + 1:010}"
-        layer = f"layer-{version}-{uuid.uuid4().hex}"
+        layers, layer = manifest.layers, f"layer-{manifest.version + 1:010}-{uuid.uuid4().hex}"
         earlier = [self.folder / f"{name}/pieces" for name in layers]
         if len(layers) >= MAX_LAYERS:
             # Now and then all layers are folded into one, which bounds the work of reads and merges.
@@ -56,13 +74,13 @@ class RollupTable:
             stored = self.spark.read.schema(pieces.schema).parquet(*earlier)
             pieces = pieces.unionByName(stored.join(pieces.select(self.key).distinct(), self.key, "left_semi"))
         self.regroup(self.rollup.finish(pieces)).write.parquet(self.folder / f"{layer}/features")
-        manifest = {"deliveries": [*deliveries, delivery], "layers": [*layers, layer]}
-        self.folder.publish_text(f"manifest-{version}.json", json.dumps(manifest))
+        manifest = manifest.after(delivery, [*layers, layer])
+        self.folder.publish_text(f"manifest-{manifest.version:010}.json", json.dumps(asdict(manifest)))
         return True
 
     def read(self) -> DataFrame:
         """The current features: each key's row from the newest layer that has one."""
-        _, layers = self._manifest()
+        layers = self._manifest().layers
         if not layers:
             raise FileNotFoundError(f"nothing has been merged into {self.folder.path}")
         first, *later = (self.folder / f"{name}/features" for name in layers)
@@ -74,7 +92,6 @@ class RollupTable:
         newest = top_k(updates, 1, [self.key], [F.desc("_metadata.file_path")], "_age").drop("_age")
         return base.join(updates, self.key, "left_anti").unionByName(newest)
 
-    def _manifest(self) -> tuple[list[int], list[str]]:
+    def _manifest(self) -> _Manifest:
         name = self.folder.last_name("manifest-*.json")
-        manifest = json.loads(self.folder.read_text(name)) if name else {"deliveries": [], "layers": []}
-        return manifest["deliveries"], manifest["layers"]
+        return _Manifest(**json.loads(self.folder.read_text(name))) if name else _Manifest()

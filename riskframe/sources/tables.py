@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,21 +20,13 @@ _CONTENTS = {"parquet": "{*.parquet,*=*}", "csv": "*.csv*"}
 FORMATS = tuple(_CONTENTS)
 
 
-@dataclass(frozen=True)
-class ReadOptions:
-    """``num_rows`` keeps only the first rows of each input; ``multi_line`` is explained at ``read_csv``."""
-
-    num_rows: int | None = None
-    multi_line: bool = True
-
-
-def read_table(spark: SparkSession, folder: str, name: str, options: ReadOptions = ReadOptions()) -> DataFrame:
-    """Read the input ``name`` under lower-case column names and its declared types."""
+def read_table(spark: SparkSession, folder: str, name: str, num_rows: int | None = None) -> DataFrame:
+    """Read the input ``name`` or its first ``num_rows``, with lower-case names and its declared types."""
     schema = SCHEMAS.get(name, TableSchema())
     path, file_format = locate(spark, folder, name)
     if file_format == "csv":
-        return read_csv(spark, path, schema, options.num_rows, options.multi_line)
-    table = first_rows(spark.read.parquet(path), options.num_rows)
+        return read_csv(spark, path, schema, num_rows)
+    table = first_rows(spark.read.parquet(path), num_rows)
     schema.check((column.lower() for column in table.columns), path)
     declared = [(column.lower(), schema.types.get(column.lower(), kind)) for column, kind in table.dtypes]
     if declared == table.dtypes:
@@ -46,10 +37,10 @@ def read_table(spark: SparkSession, folder: str, name: str, options: ReadOptions
 
 
 def read_tables(
-    spark: SparkSession, folder: str, names: Sequence[str] = LOAN_TABLES, options: ReadOptions = ReadOptions()
+    spark: SparkSession, folder: str, names: Sequence[str] = LOAN_TABLES, num_rows: int | None = None
 ) -> Tables:
     """Read several inputs; by default, the eight loan tables."""
-    return concurrently(spark, {name: partial(read_table, spark, folder, name, options) for name in names})
+    return concurrently(spark, {name: partial(read_table, spark, folder, name, num_rows) for name in names})
 
 
 def locate(spark: SparkSession, folder: str, name: str, formats: Sequence[str] = FORMATS) -> tuple[str, str]:

@@ -11,7 +11,7 @@ from riskframe.sources.schemas import LOAN_TABLES
 
 LOG_TABLES = ("application_csv_lines", "validation_curves", "fold_importances", "tuning_trials")
 REPEATING_TABLES = ("bureau_balance", "installments_payments", "pos_cash_balance", "validation_curves")
-ALWAYS_FILLED = ("sk_id_", "file_name", "line_", "run_id", "fold", "round_no", "feature", "importance", "search_", "trial_")
+ALWAYS_FILLED = ("sk_id_", "file_", "line_", "run_", "fold", "round_", "feature", "importance", "search_", "trial_")
 ODD_TEXTS = [None, "nan", "", " ", "NA", "ACTIVE", "a`b.c", "${x}", 'say "hi",\nbye', "Café", "😀", "￮"]
 ODD_LINES = ['"', ",,,", '1,"a"b', '9,0,a"b,"",1e3,+2,.5,5.,-0,1', "99999999999999999999,1", "1,3000000000", " 1"]
 

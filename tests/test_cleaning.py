@@ -40,7 +40,8 @@ def test_missing_profile_ranks_before_rounding_and_omits_complete_columns(spark)
 
 
 def test_ranges_skip_nan_but_count_infinity(spark):
-    table = small_table(spark, [(math.nan, None, "x"), (-math.inf, None, "y"), (2, None, "z")], "a double, b int, c string")
+    rows = [(math.nan, None, "x"), (-math.inf, None, "y"), (2, None, "z")]
+    table = small_table(spark, rows, "a double, b int, c string")
     assert value_ranges(table).collect() == [("a", "double", -math.inf, 2, 2), ("b", "int", None, None, 0)]
 
 

@@ -70,7 +70,7 @@ def test_loading_and_auditing_from_the_command_line(spark, csv_data, tmp_path):
 
 
 def test_a_narrow_trial_matrix_from_the_command_line(spark, csv_data, tmp_path):
-    cli.main(["features", csv_data, str(tmp_path), "--num-rows", "20", "--narrow", "--single-line"])
+    cli.main(["features", csv_data, str(tmp_path), "--num-rows", "20", "--narrow"])
     matrix, catalog = (spark.read.parquet(str(tmp_path / name)) for name in ("matrix", "catalog"))
     still_wide = [name for name, kind in matrix.dtypes if kind in ("bigint", "double")]
     assert matrix.count() == 40 and matrix.dropna(how="all", subset=still_wide).isEmpty()
@@ -87,7 +87,10 @@ def test_predicting_from_the_command_line(spark, rough_data, tmp_path, job):
 
 @pytest.mark.parametrize(
     ("job", "table", "rows"),
-    [("cross-validate --trees 2 --plain-folds", "out_of_fold", 100), ("search --method gp --trials 1 --trees 2", "trials", 3)],
+    [
+        ("cross-validate --trees 2 --plain-folds", "out_of_fold", 100),
+        ("search --method gp --trials 1 --trees 2", "trials", 3),
+    ],
 )
 def test_validating_and_tuning_from_the_command_line(spark, csv_data, tmp_path, job, table, rows):
     cli.main([*job.split(), "--num-rows", "100", csv_data, str(tmp_path)])

@@ -52,7 +52,8 @@ def test_approximate_medians_keep_their_rank_error(spark, values, error):
 def test_approximate_medians_of_the_matrix(spark, rough_data):
     cells = f"SELECT * FROM ({sql_definition('matrix_cells')}) WHERE target IS NOT NULL AND isfinite(value)"
     expected = run_sql(f"SELECT feature, list(value) AS own FROM ({cells}) GROUP BY 1 ORDER BY 1", rough_data)
-    for wanted, row in zip(expected.to_pylist(), sorted(approx_matrix_medians(spark, rough_data).collect()), strict=True):
+    estimates = sorted(approx_matrix_medians(spark, rough_data).collect())
+    for wanted, row in zip(expected.to_pylist(), estimates, strict=True):
         assert row.feature == wanted["feature"]
         assert_near_the_middle(np.array(wanted["own"]), row.value_count, row.approx_median, 0.001)
 

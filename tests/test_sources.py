@@ -6,11 +6,12 @@ import pytest
 from riskframe.functions.cells import MISSING_CELLS
 from riskframe.plans.ingest.branch_files import load_branch_files
 from riskframe.plans.ingest.loan_files import load_csv_files
+from riskframe.sources import csv_files
 from riskframe.sources.csv_files import read_csv, write_csv
 from riskframe.sources.csv_lines import head_records
 from riskframe.sources.predictions import read_predictions, write_predictions
 from riskframe.sources.schemas import TableSchema
-from riskframe.sources.tables import ReadOptions, read_table
+from riskframe.sources.tables import read_table
 from riskframe.storage import Folder, Scratch, small_table
 
 LINES = "file_name string, line_no bigint, line_text string"
@@ -59,21 +60,37 @@ def test_files_with_different_layouts_are_not_mixed_up(spark, tmp_path):
         read_csv(spark, str(tmp_path)).collect()
 
 
-@pytest.mark.parametrize("multi_line", [True, False])
-def test_a_row_limit_keeps_the_first_rows_in_file_order(spark, tmp_path, multi_line):
+@pytest.fixture
+def tiny_splits(spark, monkeypatch):
+    monkeypatch.setattr(csv_files, "MAX_WHOLE_FILE_BYTES", 500)
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "500")
+    yield
+    spark.conf.unset("spark.sql.files.maxPartitionBytes")
+
+
+@pytest.mark.parametrize(("text", "is_split"), [("a,b", True), ("a\nb", False)])
+def test_a_large_file_is_split_unless_a_cell_spans_lines(spark, tmp_path, tiny_splits, text, is_split):
+    (tmp_path / "a.csv").write_text("N,T\n" + "".join(f'{n},"{text}"\n' for n in range(500)))
+    table = read_csv(spark, str(tmp_path))
+    assert sorted(table.collect()) == [(n, text) for n in range(500)]
+    assert (table.rdd.getNumPartitions() > 1) == is_split
+
+
+def test_a_row_limit_keeps_the_first_rows_in_file_order(spark, tmp_path, tiny_splits):
     (tmp_path / "a.csv").write_text("N\n9\n8\n")
     (tmp_path / "b.csv").write_text("N\n" + "".join(f"{n}\n" for n in range(500, 0, -1)))
-    assert [row.n for row in read_csv(spark, str(tmp_path), None, 4, multi_line).collect()] == [9, 8, 500, 499]
+    assert [row.n for row in read_csv(spark, str(tmp_path), num_rows=4).collect()] == [9, 8, 500, 499]
 
 
 def test_a_row_limit_applies_to_tables_too(spark, tiny_data):
-    first = read_table(spark, tiny_data, "bureau_balance", ReadOptions(num_rows=5))
+    first = read_table(spark, tiny_data, "bureau_balance", num_rows=5)
     assert first.collect() == read_table(spark, tiny_data, "bureau_balance").collect()[:5]
 
 
 @pytest.mark.parametrize(("limit", "kept"), [(2, 2), (5000, 4), (None, 4)])
 def test_records_are_numbered_without_gaps(spark, limit, kept):
-    rows = [("a", 900_000, "z"), ("a", 1, "H"), ("a", 2, ""), ("a", 3, "x"), ("a", 5, "x"), ("a", 70_000, " "), ("b", 1, "H")]
+    lines = {900_000: "z", 1: "H", 2: "", 3: "x", 5: "x", 70_000: " "}
+    rows = [("b", 1, "H"), *(("a", *line) for line in lines.items())]
     records = sorted(head_records(small_table(spark, rows, LINES), limit).collect())
     assert [(row.line_no, row.record_no) for row in records] == [(3, 1), (5, 2), (70_000, 3), (900_000, 4)][:kept]
 
