@@ -52,7 +52,7 @@ class Vocabulary:
             for position, (column, values) in enumerate(self.values.items())
         ]
         schema = "position int, column_name string, whole_numbers boolean, categories array<string>"
-        small_table(spark, rows, schema).coalesce(1).write.mode("overwrite").parquet(path)
+        small_table(spark, rows, schema).coalesce(1).write.parquet(path)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> Vocabulary:

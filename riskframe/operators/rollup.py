@@ -21,7 +21,8 @@ _AGGREGATES = {
     "max": "max({})",
     "mean": "avg({})",
     "sum": "coalesce(sum({}), 0)",
-    "var": "var_samp({})",
+    # Rounding can leave equal values a variance just above 0, which would no longer tie with a true 0.
+    "var": "var_samp({0}) * int(min({0}) < max({0}))",
     "size": "count({})",
     "nunique": "count(DISTINCT {})",
 }

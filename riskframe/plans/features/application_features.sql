@@ -1,4 +1,4 @@
--- Coded flags, numbers without magic values, and ratios of those numbers.
+-- Coded flags, numbers without magic values, and ratios of those numbers. A divisor of -0 counts as 0.
 WITH cleaned AS (
     SELECT source_file, sk_id_curr, target, codes.flag_own_car, codes.flag_own_realty, cnt_children,
            months_at_address, days_id_issued, flag_mobile, days_birth,
@@ -12,9 +12,9 @@ WITH cleaned AS (
     FROM {stacked_applications} JOIN {factorize_categories} AS codes USING (source_file, sk_id_curr)
 )
 SELECT *,
-       nullif(days_employed / days_birth, 'nan'::DOUBLE) AS days_employed_perc,
-       nullif(amt_income_total / amt_credit, 'nan'::DOUBLE) AS income_credit_perc,
-       nullif(amt_income_total / cnt_fam_members, 'nan'::DOUBLE) AS income_per_person,
-       nullif(amt_annuity / amt_income_total, 'nan'::DOUBLE) AS annuity_income_perc,
-       nullif(amt_annuity / amt_credit, 'nan'::DOUBLE) AS payment_rate
+       nullif(days_employed / if(days_birth = 0, 0, days_birth), 'nan'::DOUBLE) AS days_employed_perc,
+       nullif(amt_income_total / if(amt_credit = 0, 0, amt_credit), 'nan'::DOUBLE) AS income_credit_perc,
+       nullif(amt_income_total / if(cnt_fam_members = 0, 0, cnt_fam_members), 'nan'::DOUBLE) AS income_per_person,
+       nullif(amt_annuity / if(amt_income_total = 0, 0, amt_income_total), 'nan'::DOUBLE) AS annuity_income_perc,
+       nullif(amt_annuity / if(amt_credit = 0, 0, amt_credit), 'nan'::DOUBLE) AS payment_rate
 FROM cleaned

@@ -76,7 +76,7 @@ class ApplicationEncoding:
 
     def save(self, path: str) -> None:
         self.vocabulary.save(self.flag_codes.sparkSession, f"{path}/vocabulary")
-        self.flag_codes.write.mode("overwrite").parquet(f"{path}/flag_codes")
+        self.flag_codes.write.parquet(f"{path}/flag_codes")
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> ApplicationEncoding:

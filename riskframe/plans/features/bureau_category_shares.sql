@@ -11,6 +11,8 @@ WITH cells AS (
 )
 SELECT sk_id_curr, 'buro_' || column_name || '_' || category || '_mean' AS feature,
        avg((own = category)::INT) AS share
-FROM cells JOIN (SELECT DISTINCT column_name, own AS category FROM cells) USING (column_name) GROUP BY ALL
+FROM cells
+JOIN (SELECT column_name, own AS category FROM cells UNION SELECT column_name, 'nan' FROM cells) USING (column_name)
+GROUP BY ALL
 UNION ALL
 SELECT sk_id_curr, 'buro_month_status_' || status || '_mean_mean', avg(share) FROM loan_shares GROUP BY ALL

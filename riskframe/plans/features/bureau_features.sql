@@ -10,11 +10,11 @@ WITH loans AS (
            min(COLUMNS('^(days_credit|days_credit_enddate|months_balance_min)$')) AS "\1_min",
            max(COLUMNS('^(days_credit|days_credit_enddate|credit_day_overdue|months_balance_max)$')) AS "\1_max",
            max(COLUMNS('^(amt_credit_sum|amt_credit_sum_debt|amt_annuity)$')) AS "\1_max",
-           avg(COLUMNS('^(days_credit.*|credit_day_overdue|amt_.*|months_balance_size)$')) AS "\1_mean",
-           coalesce(sum(COLUMNS('^(amt_credit_sum|amt_credit_sum_debt|amt_credit_sum_limit|cnt_.*)$')), 0)
-               AS "\1_sum",
+           nullif(avg(COLUMNS('^(days_credit.*|credit_day_overdue|amt_.*|months_balance_size)$')), 'nan'::DOUBLE)
+               AS "\1_mean",
+           nullif(coalesce(sum(COLUMNS('^(amt_credit_sum(_debt|_limit)?|cnt_.*)$')), 0), 'nan'::DOUBLE) AS "\1_sum",
            coalesce(sum(months_balance_size), 0)::BIGINT AS months_balance_size_sum,
-           var_samp(days_credit) AS days_credit_var
+           nullif(var_samp(days_credit), 'nan'::DOUBLE) AS days_credit_var
     FROM (SELECT 'all' AS segment, * FROM loans UNION ALL SELECT 'only ' || credit_active, * FROM loans)
     GROUP BY sk_id_curr, segment
 )

@@ -10,9 +10,9 @@ WITH cleaned AS (
 SELECT sk_id_curr,
        min(COLUMNS('^(months_balance|cnt_drawings|sk_dpd|amt_.*)$')) AS "cc_\1_min",
        max(COLUMNS('^(months_balance|cnt_drawings|sk_dpd|amt_.*)$')) AS "cc_\1_max",
-       avg(COLUMNS('^(months_balance|cnt_drawings|sk_dpd|amt_.*)$')) AS "cc_\1_mean",
-       var_samp(COLUMNS('^(months_balance|cnt_drawings|sk_dpd|amt_.*)$')) AS "cc_\1_var",
+       nullif(avg(COLUMNS('^(months_balance|cnt_drawings|sk_dpd|amt_.*)$')), 'nan'::DOUBLE) AS "cc_\1_mean",
+       nullif(var_samp(COLUMNS('^(months_balance|cnt_drawings|sk_dpd|amt_.*)$')), 'nan'::DOUBLE) AS "cc_\1_var",
        coalesce(sum(COLUMNS('^(months_balance|cnt_drawings|sk_dpd)$')), 0)::BIGINT AS "cc_\1_sum",
-       coalesce(sum(COLUMNS('^(amt_.*)$')), 0) AS "cc_\1_sum",
+       nullif(coalesce(sum(COLUMNS('^(amt_.*)$')), 0), 'nan'::DOUBLE) AS "cc_\1_sum",
        count(*) AS cc_count
 FROM cleaned GROUP BY sk_id_curr

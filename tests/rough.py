@@ -13,6 +13,7 @@ LOG_TABLES = ("application_csv_lines", "validation_curves", "fold_importances",
 REPEATING_TABLES = ("bureau_balance", "installments_payments", "pos_cash_balance", "validation_curves")
 ALWAYS_FILLED = ("sk_id_", "file_", "line_", "run_", "fold", "round_", "feature", "importance", "search_", "trial_")
 ODD_TEXTS = [None, "nan", "", " ", "NA", "ACTIVE", "a`b.c", "${x}", 'say "hi",\nbye', "Café", "😀", "￮"]
+ODD_NUMBERS = [None, None, math.nan, math.nan, 0.0, -0.0, -3.5, math.inf, -math.inf]
 ODD_LINES = ['"', ",,,", '1,"a"b', '9,0,a"b,"",1e3,+2,.5,5.,-0,1', "99999999999999999999,1", "1,3000000000", " 1"]
 
 
@@ -23,10 +24,10 @@ def write_rough_copy(source: str, target: Path) -> None:
 
 
 def roughen(name: str, table: pa.Table, draw: random.Random) -> pa.Table:
-    """Add nulls, NaN, zeros, negatives, awkward text and repeated rows, and shuffle the rows."""
+    """Add nulls, NaN, infinities, zeros, awkward text and repeated rows, and shuffle the rows."""
     rows = table.to_pylist()
     for field in table.schema:
-        odd = {pa.string(): ODD_TEXTS, pa.float64(): [None, math.nan, 0.0, -3.5]}.get(field.type, [None])
+        odd = {pa.string(): ODD_TEXTS, pa.float64(): ODD_NUMBERS}.get(field.type, [None])
         for row in rows if not field.name.startswith(ALWAYS_FILLED) else []:
             if draw.random() < 0.08:
                 row[field.name] = draw.choice(odd)
