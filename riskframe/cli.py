@@ -38,7 +38,10 @@ def main(arguments: Sequence[str] | None = None) -> None:
     args = _parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("riskframe").setLevel(logging.INFO)
-    args.run(build_session(master=args.master), args)
+    spark = build_session(master=args.master)
+    # Boosting runs thousands of small jobs, whose log lines would bury the progress reports.
+    spark.sparkContext.setLogLevel("WARN")
+    args.run(spark, args)
 
 
 def _load(spark: SparkSession, args: argparse.Namespace) -> None:

@@ -113,7 +113,10 @@ def fit_seeds(
 
 
 class BoostedTrees(Estimator):
-    """Fit a fixed number of trees to the labelled rows of a packed table. ``key`` must be unique."""
+    """Fit a fixed number of trees to the labelled rows of a packed table. ``key`` must be unique.
+
+    Binning reads the table four times, so store or cache one that is costly to compute.
+    """
 
     def __init__(self, settings: TreeSettings, trees: int, key: str, label: str):
         super().__init__()

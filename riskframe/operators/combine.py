@@ -33,7 +33,7 @@ def attach(parent: FeatureTable, rollups: Iterable[FeatureTable], key: str) -> F
     return FeatureTable(frame, features)
 
 
-def attach_packed(parent: DataFrame, rollups: Sequence[DataFrame], key: str, how: str = "left") -> DataFrame:
+def attach_packed(parent: DataFrame, rollups: Sequence[DataFrame], key: str) -> DataFrame:
     """``attach`` for packed tables: the arrays are joined end to end, with nulls where one lacks the key.
 
     A join copies an array at once but columns one by one, so this is much faster for hundreds of features.
@@ -41,20 +41,25 @@ def attach_packed(parent: DataFrame, rollups: Sequence[DataFrame], key: str, how
     joined, columns = parent, [VECTOR]
     for rollup in rollups:
         columns.append(f"_{VECTOR}_{len(columns)}")
-        joined = joined.join(rollup.select(key, F.col(VECTOR).alias(columns[-1])).hint("merge"), key, how)
+        joined = joined.join(rollup.select(key, F.col(VECTOR).alias(columns[-1])).hint("merge"), key, "left")
     names = [vector_names(part) for part in (parent, *rollups)]
     parts = (F.expr(f"coalesce({c}, array_repeat(double(NULL), {len(own)}))") for c, own in zip(columns, names))
     return with_vector(joined, F.concat(*parts), chain(*names), drop=columns)
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """Mark a narrow join side for broadcast if a count shows that it is small.
+def broadcast_if_small(df: DataFrame, row_count: int | None = None) -> DataFrame:
+    """Mark a narrow join side for broadcast if it has few rows, which are counted unless given.
 
     A larger side is left to a shuffle join, whose hot keys adaptive execution splits.
     """
-    return F.broadcast(df) if df.count() <= max_rows else df
+    return F.broadcast(df) if (df.count() if row_count is None else row_count) <= MAX_BROADCAST_ROWS else df
 
 
-def keep_matching(df: DataFrame, keys: DataFrame, on: Sequence[str]) -> DataFrame:
-    """The rows of ``df`` whose key occurs in ``keys``. With few keys, ``df`` is not shuffled."""
-    return df.join(broadcast_if_small(keys.select(*on).distinct()), list(on), "left_semi")
+def keep_matching(df: DataFrame, keys: DataFrame, key: str) -> DataFrame:
+    """The rows of ``df`` whose key occurs in ``keys``.
+
+    With few keys, ``df`` is not shuffled. If its files are sorted by the key, only the keys' range is read.
+    """
+    row_count, least, greatest = keys.agg(F.count("*"), F.min(key), F.max(key)).first()
+    wanted = broadcast_if_small(keys.select(key), row_count)
+    return df.where(F.col(key).between(least, greatest)).join(wanted, key, "left_semi")

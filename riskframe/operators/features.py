@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
@@ -17,8 +17,6 @@ NUMERIC = "numeric"
 CATEGORY = "category"
 VECTOR = "features"
 
-ElementChange = Callable[[Column, Column], Column]
-
 
 @dataclass(frozen=True)
 class Feature:
@@ -103,29 +101,37 @@ def vector_names(vectors: DataFrame) -> list[str]:
     return vectors.schema[VECTOR].metadata["names"]
 
 
-def pick(vectors: DataFrame, names: Iterable[str], change: ElementChange | None = None) -> Column:
+def pick(
+    vectors: DataFrame, names: Iterable[str], change: Callable[..., Column] | None = None, **constants: Mapping
+) -> Column:
     """The named features as an array, so that a fitted stage finds its inputs wherever they stand.
 
-    ``change`` is applied to each value on the way, and is also given the value's place among ``names``.
+    ``change`` is applied to each value on the way. After the value it is given that feature's number from each
+    of the ``constants``, which map feature names to numbers.
     """
     wanted, present = list(names), vector_names(vectors)
-    if wanted == present:
-        return F.transform(VECTOR, change) if change else F.col(VECTOR)
-    places = {name: position for position, name in enumerate(present)}
-    if absent := [name for name in wanted if name not in places]:
+    if wanted == present and not change:
+        return F.col(VECTOR)
+    positions = {name: position for position, name in enumerate(present)}
+    if absent := [name for name in wanted if name not in positions]:
         raise ValueError(f"the vectors lack the features {absent}")
-    positions = constant_array((places[name] for name in wanted), "int")
+    entries = constant_array(
+        ({"position": positions[name]} | {field: own[name] for field, own in constants.items()} for name in wanted),
+        f"struct<position: int{''.join(f', {field}: double' for field in constants)}>",
+    )
+
+    def element(vector: Column, entry: Column) -> Column:
+        value = vector[entry["position"]]
+        return change(value, *(entry[field] for field in constants)) if change else value
+
     # Repeating the vector copies nothing and computes it once. If it were named inside the loop, Spark could
     # inline its whole expression there and compute it again for every element.
-    return F.transform(
-        F.array_repeat(VECTOR, len(wanted)),
-        lambda vector, place: change(vector[positions[place]], place) if change else vector[positions[place]],
-    )
+    return F.zip_with(F.array_repeat(VECTOR, len(wanted)), entries, element)
 
 
 def model_input(packed: DataFrame, names: Sequence[str]) -> DataFrame:
     """Keep the named features, in that order, with null in place of NaN and infinities."""
-    return with_vector(packed, pick(packed, names, lambda value, _: finite(value)), names)
+    return with_vector(packed, pick(packed, names, finite), names)
 
 
 def name_at(vectors: DataFrame, position: str = "position") -> Column:

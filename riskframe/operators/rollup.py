@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskframe.functions.names import column_names, feature_name, quoted
-from riskframe.operators.features import NUMERIC, Feature, FeatureTable
+from riskframe.operators.features import CATEGORY, NUMERIC, Feature, FeatureTable
 
 _AGGREGATES = {
     "min": "min({})",
@@ -26,6 +26,14 @@ _AGGREGATES = {
     "size": "count({})",
     "nunique": "count(DISTINCT {})",
 }
+# All of an indicator's statistics follow from its number of ones, so it adds just that sum to the shuffle.
+_OF_INDICATOR = {
+    "min": "int(sum({0}) = count(1))",
+    "max": "int(sum({0}) > 0)",
+    "mean": "sum({0}) / count(1)",
+    "sum": "sum({0})",
+    "var": "try_divide(double(sum({0})) * (count(1) - sum({0})), double(count(1)) * (count(1) - 1))",
+}
 _UNDEFINED_WITH_INFINITIES = ("mean", "sum", "var")
 
 
@@ -44,7 +52,7 @@ class Statistic:
             raise ValueError(f"statistic must be one of {list(_AGGREGATES)}, not {self.how!r}")
 
 
-def statistics(spec: Mapping[str, Sequence[str]], prefix: str = "", where: str | None = None):
+def statistics(spec: Mapping[str, Sequence[str]], prefix: str = "", where: str | None = None) -> list[Statistic]:
     """The statistics ``prefix_column_how`` of a ``{column: [how, ...]}`` specification.
 
     With ``where`` they cover one segment of the rows. A key without rows in the segment gets null for all
@@ -93,6 +101,8 @@ def _aggregate(statistic: Statistic, types: Mapping[str, str]) -> str:
     value = "1" if statistic.how == "size" else quoted(statistic.column)
     if statistic.where:
         value = f"IF({statistic.where}, {value}, NULL)"
+    elif statistic.kind == CATEGORY and types[statistic.column] == "int" and statistic.how in _OF_INDICATOR:
+        return _OF_INDICATOR[statistic.how].format(value)
     sql = _AGGREGATES[statistic.how].format(value)
     if statistic.how in _UNDEFINED_WITH_INFINITIES and types.get(statistic.column) in ("float", "double"):
         sql = f"nanvl({sql}, NULL)"

@@ -19,6 +19,8 @@ CSV_DIALECT = {
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
+# Fail on a file whose header differs, or on a row with the wrong number of cells.
+STRICT_CSV = {**CSV_DIALECT, "enforceSchema": False, "mode": "FAILFAST"}
 MAX_WHOLE_FILE_BYTES = 128 * 2**20
 
 
@@ -32,7 +34,7 @@ def read_csv(
     ``num_rows`` keeps the first rows in file order.
     """
     schema = schema or TableSchema()
-    raw = spark.read.csv(path, multiLine=not _can_split(spark, path), enforceSchema=False, **CSV_DIALECT)
+    raw = spark.read.csv(path, multiLine=not _can_split(spark, path), **STRICT_CSV)
     schema.check((name.lower() for name in raw.columns), path)
     cells = first_rows(raw, num_rows).toDF(*(name.lower() for name in raw.columns))
     inferred = _infer_types(cells, [name for name in cells.columns if name not in schema.types])

@@ -62,7 +62,7 @@ def test_stacking_matches_columns_by_name(spark):
 
 
 def test_keep_matching_never_repeats_a_row(spark):
-    assert keep_matching(spark.range(5), small_table(spark, zip([1, 1, 7]), "id long"), ["id"]).collect() == [(1,)]
+    assert keep_matching(spark.range(5), small_table(spark, zip([1, 1, 7]), "id long"), "id").collect() == [(1,)]
 
 
 def test_pieces_give_the_same_as_one_rollup(rows):

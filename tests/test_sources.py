@@ -53,6 +53,13 @@ def test_absent_inputs_columns_and_unreadable_numbers_fail_clearly(spark, tmp_pa
         read_table(spark, str(tmp_path), "bureau_balance").collect()
 
 
+def test_a_surplus_cell_is_not_dropped_silently(spark, tmp_path):
+    # A faulty file, made up for the test.
+    (tmp_path / "a.csv").write_text("A,B\n1,2,3\n")
+    with pytest.raises(Exception, match="MALFORMED"):
+        read_csv(spark, str(tmp_path)).collect()
+
+
 def test_files_with_different_layouts_are_not_mixed_up(spark, tmp_path):
     (tmp_path / "a.csv").write_text("A,B\n1,2\n")
     (tmp_path / "b.csv").write_text("B,A\n2,1\n")
