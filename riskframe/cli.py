@@ -14,9 +14,10 @@ from riskframe.operators.folds import Folds
 from riskframe.plans import presets
 from riskframe.plans.audits import columns, keys
 from riskframe.plans.features.matrix import MatrixOptions, write_matrix
-from riskframe.plans.ingest.loan_files import load_csv_files
+from riskframe.plans.ingest.loan_files import FULL_SCHEMAS, load_csv_files
 from riskframe.plans.modelling import boosted, neural, searches
 from riskframe.session import build_session
+from riskframe.sources.schemas import SCHEMAS
 from riskframe.storage import write_table
 
 _AUDITS = (
@@ -46,7 +47,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
 
 def _load(spark: SparkSession, args: argparse.Namespace) -> None:
     """Convert the eight CSV files to Parquet tables, with a report on what was loaded."""
-    write_table(load_csv_files(spark, args.input, args.output), f"{args.output}/load_report")
+    schemas = SCHEMAS if args.lenient else FULL_SCHEMAS
+    write_table(load_csv_files(spark, args.input, args.output, schemas), f"{args.output}/load_report")
 
 
 def _audit(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -102,7 +104,7 @@ def _parser() -> argparse.ArgumentParser:
         command.set_defaults(run=run)
         return command
 
-    job("load", _load)
+    load = job("load", _load)
     job("audit", _audit)
     features = job("features", _features)
     ensemble = job("ensemble", _ensemble)
@@ -117,6 +119,7 @@ def _parser() -> argparse.ArgumentParser:
         command.add_argument("--single-file", action="store_true", help="write one prediction file")
     for command in (validate, search):
         command.add_argument("--trees", type=int, default=presets.MAX_ROUNDS, help="most trees per model")
+    load.add_argument("--lenient", action="store_true", help="require only the columns that a rule names")
     ensemble.add_argument("--trees", type=int, default=presets.ENSEMBLE_ROUNDS, help="trees per model")
     validate.add_argument("--plain-folds", action="store_true", help="do not stratify the folds")
     network.add_argument("--epochs", type=int, default=NetworkSettings().epochs)

@@ -1,4 +1,4 @@
-"""Arithmetic in which a missing value is always null and no value makes a job fail."""
+"""Arithmetic in which a missing value is always null, and dividing by zero is no error."""
 
 from __future__ import annotations
 
@@ -27,6 +27,13 @@ def probability(value: Column) -> Column:
     return F.when(value.between(0, 1), value)
 
 
+def binary_label(label: Column) -> Column:
+    """A boolean or 0/1 label as an integer. Any other value fails the job, as no class can be guessed for it."""
+    number = label.cast("double")
+    complaint = F.concat(F.lit("a label must be 0 or 1, not "), label.cast("string"))
+    return F.when(~number.isin(0, 1), F.raise_error(complaint)).otherwise(number.cast("int"))
+
+
 def ratio(numerator: Column, denominator: Column) -> Column:
     """Division in which x/0 is infinity with the sign of x, and an undefined result is null."""
     quotient = F.when(denominator == 0, numerator * math.inf).otherwise(F.try_divide(numerator, denominator))

@@ -15,11 +15,12 @@ from riskframe.sources.schemas import SCHEMAS, TableSchema
 from riskframe.sources.tables import locate
 from riskframe.storage import write_table
 
+FULL_SCHEMAS = {name: schema.strict() for name, schema in SCHEMAS.items()}
 LOAD_MEASURES = ("row_count", "null_count", "min_value", "max_value", "text_length")
 
 
 def load_csv_files(
-    spark: SparkSession, input_folder: str, output_folder: str, schemas: Mapping[str, TableSchema] = SCHEMAS
+    spark: SparkSession, input_folder: str, output_folder: str, schemas: Mapping[str, TableSchema] = FULL_SCHEMAS
 ) -> DataFrame:
     """Write ``NAME.parquet`` for every input, in place of an earlier load, and describe what was written.
 
@@ -28,7 +29,7 @@ def load_csv_files(
 
     def read(name: str) -> DataFrame:
         path, _ = locate(spark, input_folder, name, formats=["csv"])
-        return read_csv(spark, path, schemas[name].strict())
+        return read_csv(spark, path, schemas[name])
 
     def store(name: str, table: DataFrame) -> DataFrame:
         return column_profile(write_table(table, f"{output_folder}/{name}.parquet"), LOAD_MEASURES)

@@ -12,6 +12,7 @@ from riskframe.plans.features.matrix import build_matrix, load_matrix, store_tra
 from riskframe.plans.ingest.branch_files import csv_head_rows
 from riskframe.sources.csv_files import write_csv
 from riskframe.sources.predictions import read_predictions
+from riskframe.sources.schemas import SCHEMAS
 from riskframe.sources.tables import read_tables
 from tests.compare import assert_same_table, physical_plan
 
@@ -69,6 +70,17 @@ def test_loading_and_auditing_from_the_command_line(spark, csv_data, tmp_path):
     assert spark.read.parquet(str(tmp_path / "audit/input_key_audit")).count() == 6
 
 
+def test_a_lender_with_other_column_names_gets_the_same_number_of_features(spark, tiny_data, tmp_path):
+    for name, table in read_tables(spark, tiny_data).items():
+        renamed = table.withColumnsRenamed({column: f"own_{column}" for column in SCHEMAS[name].optional})
+        write_csv(renamed, str(tmp_path / "in" / f"{name.upper()}.csv"))
+    arguments = ["load", str(tmp_path / "in"), str(tmp_path / "tables")]
+    with pytest.raises(ValueError, match="lacks the declared columns"):
+        cli.main(arguments)
+    cli.main([*arguments, "--lenient"])
+    assert len(load_matrix(spark, str(tmp_path / "tables")).features) == len(load_matrix(spark, tiny_data).features)
+
+
 def test_a_narrow_trial_matrix_from_the_command_line(spark, csv_data, tmp_path):
     cli.main(["features", csv_data, str(tmp_path), "--num-rows", "20", "--narrow"])
     matrix, catalog = (spark.read.parquet(str(tmp_path / name)) for name in ("matrix", "catalog"))
