@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from riskframe.functions.names import column_names, constant_array, quoted, sql_literal
 from riskframe.operators.combine import stack
 from riskframe.operators.features import CATEGORY, Feature, FeatureTable
-from riskframe.operators.ordering import with_rank
+from riskframe.operators.ordering import with_rank, with_running
 from riskframe.storage import materialize, small_table
 
 NULL_CATEGORY = "nan"
@@ -25,6 +25,10 @@ MAX_INLINE_CODES = 256
 _CODES_SCHEMA = "column_name string, category string, code int"
 
 
+class TooManyCategories(ValueError):
+    """There are more values than can each have a column. ``sparse_one_hot`` and ``fit_codes`` take any number."""
+
+
 @dataclass(frozen=True)
 class Vocabulary:
     """The ascending values of each categorical column, which fix the width of the encoded data."""
@@ -32,7 +36,7 @@ class Vocabulary:
     values: Mapping[str, Sequence[str | int]]
 
     @classmethod
-    def fit(cls, df: DataFrame, columns: Sequence[str] | None = None, limit: int = MAX_INDICATORS):
+    def fit(cls, df: DataFrame, columns: Sequence[str] | None = None, limit: int = MAX_INDICATORS) -> Vocabulary:
         """Learn the values of ``columns`` (by default, all text columns) in one pass.
 
         Every value becomes a column, so more than ``limit`` of them is an error: none is ever left out.
@@ -40,7 +44,7 @@ class Vocabulary:
         columns = categorical_columns(df) if columns is None else columns
         found = _category_cells(df, columns).distinct().limit(limit + 1).collect() if columns else []
         if len(found) > limit:
-            raise ValueError(f"{list(columns)} hold over {limit} values; raise the limit or code them")
+            raise TooManyCategories(f"{list(columns)} hold over {limit} values")
         values = {column: [] for column in columns}
         for column, category, number in found:
             values[column].append(category if number is None else number)
@@ -107,6 +111,35 @@ def indicator_array(encoded: FeatureTable) -> Column:
     return F.expr(f"CAST(array({', '.join(columns)}) AS ARRAY<INT>)")
 
 
+def indicators_set(encoded: FeatureTable, keys: Sequence[str]) -> DataFrame:
+    """One row per indicator that is 1: its name as ``feature``, ``indicator_no`` from 0, and ``indicator_count``."""
+    names = [feature.name for feature in encoded.of_kind(CATEGORY)]
+    return (
+        encoded.frame.select(*keys, F.posexplode(indicator_array(encoded)))
+        .where(F.col("col") == 1)
+        .select(
+            *keys,
+            constant_array(names, "string")[F.col("pos")].alias("feature"),
+            F.col("pos").alias("indicator_no"),
+            F.lit(len(names)).alias("indicator_count"),
+        )
+    )
+
+
+def sparse_one_hot(df: DataFrame, columns: Sequence[str], keys: Sequence[str]) -> DataFrame:
+    """The rows of ``indicators_set`` for any number of values, which are numbered and joined as a table."""
+    cells = _category_cells(df, columns, *map(F.col, keys))
+    values = materialize(cells.drop(*keys).distinct(), "categories")
+    column_order = F.array_position(constant_array(columns, "string"), F.col("column_name"))
+    numbered = with_running(values, "sum", F.lit(1), [], [column_order, "number", "category"])
+    return cells.join(numbered, ["column_name", "category"]).selectExpr(
+        *keys,
+        "concat(column_name, '_', category) AS feature",
+        "int(running - 1) AS indicator_no",
+        "int(total) AS indicator_count",
+    )
+
+
 def category_counts(tables: Mapping[str, DataFrame], declared: Mapping[str, Sequence[str]]) -> DataFrame:
     """Every value of every categorical column, numbered from 0 and counted, however many there are."""
     cells = {

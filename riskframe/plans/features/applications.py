@@ -7,17 +7,20 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskframe.functions.names import constant_array, quoted
+from riskframe.functions.names import quoted
 from riskframe.functions.numeric import ratio
 from riskframe.operators.cleaning import Rule, clean, without_nan
 from riskframe.operators.combine import stack
 from riskframe.operators.encoding import (
+    TooManyCategories,
     Vocabulary,
     apply_codes,
     categorical_columns,
     fit_codes,
     indicator_array,
+    indicators_set,
     one_hot,
+    sparse_one_hot,
 )
 from riskframe.operators.features import NUMERIC, Feature, FeatureTable, numeric_columns
 from riskframe.session import concurrently
@@ -92,9 +95,7 @@ def stack_applications(tables: Tables) -> DataFrame:
 
 
 def fit_application_vocabulary(applications: DataFrame) -> Vocabulary:
-    """The values of all categories but the ownership flags, which get codes instead of indicators."""
-    categories = applications.drop(SOURCE, *OWNERSHIP_FLAGS)
-    return Vocabulary.fit(categories, categorical_columns(categories, WHOLE_NUMBER_CATEGORIES))
+    return Vocabulary.fit(applications, _indicator_columns(applications))
 
 
 def build_application_features(tables: Tables, null_category: bool = False) -> FeatureTable:
@@ -127,18 +128,11 @@ def application_features(spark: SparkSession, folder: str) -> DataFrame:
 def application_one_hot(spark: SparkSession, folder: str) -> DataFrame:
     """The category indicators of every application in sparse form: one row for each that is 1."""
     stacked = stacked_applications(spark, folder)
-    encoded = one_hot(stacked, fit_application_vocabulary(stacked))
-    return (
-        encoded.frame.select(SOURCE, APPLICANT, F.posexplode(indicator_array(encoded)))
-        .where(F.col("col") == 1)
-        .select(
-            SOURCE,
-            APPLICANT,
-            constant_array(encoded.names, "string")[F.col("pos")].alias("feature"),
-            F.col("pos").alias("indicator_no"),
-            F.lit(len(encoded.features)).alias("indicator_count"),
-        )
-    )
+    try:
+        wide = one_hot(stacked, fit_application_vocabulary(stacked))
+    except TooManyCategories:
+        return sparse_one_hot(stacked, _indicator_columns(stacked), [SOURCE, APPLICANT])
+    return indicators_set(wide, [SOURCE, APPLICANT])
 
 
 def factorize_categories(spark: SparkSession, folder: str) -> DataFrame:
@@ -155,6 +149,11 @@ def one_hot_saved_vocabulary(spark: SparkSession, folder: str) -> DataFrame:
     return encode_new_applications(read_table(spark, folder, "application_test"), Vocabulary.load(spark, path))
 
 
+def _indicator_columns(applications: DataFrame) -> list[str]:
+    """All categories but the ownership flags, which get codes instead."""
+    return categorical_columns(applications.drop(SOURCE, *OWNERSHIP_FLAGS), WHOLE_NUMBER_CATEGORIES)
+
+
 def _row_order() -> Column:
     """Training rows before test rows, each by ascending id; one number, so its minimum is cheap to find."""
     return F.expr(f"CAST({APPLICANT} AS DECIMAL(21)) + IF({SOURCE} = 'train', 0, {2**64})")

@@ -16,6 +16,7 @@ from dataclasses import asdict, dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from riskframe.operators.combine import keep_matching
 from riskframe.operators.ordering import top_k
 from riskframe.operators.partial_rollup import PartialRollup
 from riskframe.storage import Folder, write_table
@@ -69,10 +70,10 @@ class RollupTable:
             # Now and then all layers are folded into one, which bounds the work of reads and merges.
             pieces = self.rollup.merge(pieces.unionByName(self.spark.read.parquet(*earlier)))
             layers, earlier = [], []
-        pieces = write_table(pieces, self.folder / f"{layer}/pieces")
+        pieces = write_table(pieces.sortWithinPartitions(self.key), self.folder / f"{layer}/pieces")
         if earlier:
             stored = self.spark.read.schema(pieces.schema).parquet(*earlier)
-            pieces = pieces.unionByName(stored.join(pieces.select(self.key).distinct(), self.key, "left_semi"))
+            pieces = pieces.unionByName(keep_matching(stored, pieces, self.key))
         self.regroup(self.rollup.finish(pieces)).write.parquet(self.folder / f"{layer}/features")
         manifest = manifest.after(delivery, [*layers, layer])
         self.folder.publish_text(f"manifest-{manifest.version:010}.json", json.dumps(asdict(manifest)))

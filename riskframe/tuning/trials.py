@@ -13,8 +13,10 @@ from riskframe.operators.ordering import with_rank
 
 def widen_trials(trials: DataFrame, parameters: Iterable[str]) -> DataFrame:
     """Add one column per parameter: the finite amount of the last entry in ``params`` with its name."""
-    latest_first = trials.withColumn("_names", F.reverse("params.param"))
-    return latest_first.withColumns({name: finite(_last_amount(name)) for name in parameters}).drop("_names")
+    latest_first = trials.withColumns({"_names": F.reverse("params.param"), "_amounts": F.reverse("params.amount")})
+    places = {name: F.array_position("_names", name).cast("int") - 1 for name in parameters}
+    amounts = latest_first.withColumns({name: F.get("_amounts", place) for name, place in places.items()})
+    return amounts.withColumns({name: finite(F.col(name)) for name in places}).drop("_names", "_amounts")
 
 
 def leaderboard(trials: DataFrame, by: Sequence[str]) -> DataFrame:
@@ -35,10 +37,5 @@ def best_trials(trials: DataFrame, by: Sequence[str]) -> DataFrame:
     )
 
 
-def _last_amount(name: str) -> Column:
-    # An absent name has place 0, which points just past the end of the list.
-    return F.get("params", F.size("params") - F.array_position("_names", name).cast("int")).amount
-
-
 def _is_finished() -> Column:
     return nan_to_null(F.col("loss")).isNotNull()

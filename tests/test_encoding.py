@@ -1,9 +1,13 @@
+from functools import partial
+
 import pytest
 from pyspark.sql import functions as F
 
-from riskframe.operators import encoding
+from riskframe.operators import encoding, ordering
 from riskframe.operators.encoding import Vocabulary, apply_codes, fit_codes, indicator_array, one_hot
+from riskframe.plans.features.applications import application_one_hot
 from riskframe.storage import materialize, small_table
+from tests.compare import assert_same_table
 
 
 def indicators(encoded):
@@ -46,6 +50,13 @@ def test_awkward_values_keep_their_names_and_can_be_stored(spark):
     assert sorted(materialize(encoded.frame, "test").collect()) == sorted(encoded.frame.collect())
 
 
+def test_applications_with_too_many_values_for_columns_get_the_same_indicators(spark, rough_data, monkeypatch):
+    from_columns = application_one_hot(spark, rough_data)
+    monkeypatch.setattr(Vocabulary, "fit", partial(Vocabulary.fit, limit=10))
+    monkeypatch.setattr(ordering, "MAX_WINDOW_ROWS", 10)
+    assert_same_table(application_one_hot(spark, rough_data).toArrow(), from_columns.toArrow())
+
+
 @pytest.mark.parametrize("inline_codes", [256, 1], ids=["looked up", "joined"])
 def test_codes_follow_first_appearance(spark, monkeypatch, inline_codes):
     monkeypatch.setattr(encoding, "MAX_INLINE_CODES", inline_codes)
