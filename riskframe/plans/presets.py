@@ -80,7 +80,7 @@ GAUSSIAN_PROCESS_SPACE = {
 }
 GAUSSIAN_PROCESS_TREES = TreeSettings(max_depth=8)
 
-# The jobs that take only a folder stop at these tree counts, to answer in under a minute on a laptop.
+# The jobs that take only a folder give a quick first look, and stop at these tree counts.
 # The ``run_*`` entry points and the command line use the full counts above.
 SHORT_RUN_ROUNDS = 10
 SHORT_SEARCH_ROUNDS = 5

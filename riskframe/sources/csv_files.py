@@ -63,8 +63,20 @@ def first_rows(scan: DataFrame, num_rows: int | None) -> DataFrame:
     """The first rows of a file scan, by file name and place in the file; all rows if ``num_rows`` is None."""
     if num_rows is None:
         return scan
-    place = F.struct("_metadata.file_path", "_metadata.file_block_start", F.monotonically_increasing_id())
-    return scan.withColumn("_place", place).orderBy("_place").limit(num_rows).drop("_place")
+    file_order = (f"_metadata.{part}" for part in ("file_name", "file_path", "file_block_start"))
+    place = F.struct(*file_order, F.monotonically_increasing_id())
+    return _first_files(scan, num_rows).withColumn("_place", place).orderBy("_place").limit(num_rows).drop("_place")
+
+
+def _first_files(scan: DataFrame, num_rows: int) -> DataFrame:
+    """Narrow a scan to the first 1, 4, 16, ... files that hold enough rows, so a trial run skips the others."""
+    names, count = sorted(path.rpartition("/")[2] for path in scan.inputFiles()), 1
+    while count < len(names):
+        first = scan.where(F.col("_metadata.file_name") <= names[count - 1])
+        if first.limit(num_rows).count() == num_rows:
+            return first
+        count *= 4
+    return scan
 
 
 def _can_split(spark: SparkSession, path: str) -> bool:

@@ -89,6 +89,13 @@ def test_a_row_limit_keeps_the_first_rows_in_file_order(spark, tmp_path, tiny_sp
     assert [row.n for row in read_csv(spark, str(tmp_path), num_rows=4).collect()] == [9, 8, 500, 499]
 
 
+def test_a_row_limit_does_not_read_files_that_it_does_not_need(spark, tmp_path):
+    (tmp_path / "a.csv").write_text("N\n9\n8\n7\n")
+    # A faulty file, made up for the test.
+    (tmp_path / "b.csv").write_text("N\n1,2\n")
+    assert [row.n for row in read_csv(spark, str(tmp_path), num_rows=2).collect()] == [9, 8]
+
+
 def test_a_row_limit_applies_to_tables_too(spark, tiny_data):
     first = read_table(spark, tiny_data, "bureau_balance", num_rows=5)
     assert first.collect() == read_table(spark, tiny_data, "bureau_balance").collect()[:5]
