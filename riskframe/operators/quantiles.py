@@ -99,6 +99,7 @@ def _present_values(vectors: DataFrame) -> DataFrame:
 
 
 def _thinned(columns: np.ndarray, rank_error: float) -> pa.RecordBatch:
+    """Evenly spaced values of each sorted column, with the number of rows that each stands for."""
     parts = []
     for position, column in enumerate(columns):
         ascending = np.sort(column[~np.isnan(column)])
@@ -118,18 +119,23 @@ def _medians(values: DataFrame) -> dict[int, tuple[int, float]]:
     brackets = {row.position: row for row in _middle_cells(values).collect()}
     medians = {position: row.low for position, row in brackets.items() if row.low == row.high}
     if undecided := {position: row.asDict() for position, row in brackets.items() if position not in medians}:
-        bounds = map(undecided.get, range(max(undecided) + 1))
-        bracket = F.get(constant_array(bounds, "struct<low: double, high: double>"), "position")
-        # Moving all other values onto the bracket's ends keeps the ranks, and lets them combine to two rows.
-        inside = F.least(F.greatest("value", bracket.low), bracket.high).alias("value")
-        counts = values.where(bracket.isNotNull()).groupBy("position", inside).agg(F.sum("rows").alias("rows"))
-        is_small = max(row["rows"] for row in undecided.values()) <= MAX_WINDOW_ROWS
-        ranked = with_running(counts, "sum", F.col("rows"), ["position"], ["value"], is_small=is_small)
-        middle = ranked.where(_holds_middle()).groupBy("position")
-        medians.update(middle.agg(F.min("value") / 2 + F.max("value") / 2).collect())
+        medians |= _medians_within(values, undecided)
     return {position: (row.total, medians[position]) for position, row in brackets.items()}
 
 
+def _medians_within(values: DataFrame, brackets: dict[int, dict]) -> dict[int, float]:
+    """The medians of the features whose middle values are known to lie between ``low`` and ``high``."""
+    by_position = constant_array(map(brackets.get, range(max(brackets) + 1)), "struct<low: double, high: double>")
+    bracket = F.get(by_position, "position")
+    # Moving all other values onto the bracket's ends keeps the ranks, and lets them combine to two rows.
+    inside = F.least(F.greatest("value", bracket.low), bracket.high).alias("value")
+    counts = values.where(bracket.isNotNull()).groupBy("position", inside).agg(F.sum("rows").alias("rows"))
+    is_small = max(own["rows"] for own in brackets.values()) <= MAX_WINDOW_ROWS
+    ranked = with_running(counts, "sum", F.col("rows"), ["position"], ["value"], is_small=is_small)
+    midpoint = F.min("value") / 2 + F.max("value") / 2
+    return dict(ranked.where(_holds_middle()).groupBy("position").agg(midpoint).collect())
+
+
 def _middle_cells(values: DataFrame) -> DataFrame:
     """Per feature, the extremes and the number of the values in the cells that hold the middle ranks."""
     cells = values.groupBy("position", magnitude_cell(F.col("value")).alias("cell")).agg(
@@ -144,6 +150,7 @@ def _middle_cells(values: DataFrame) -> DataFrame:
 
 
 def _with_cell_ranks(cells: DataFrame) -> DataFrame:
+    """The grid bounds a feature's number of cells, however many rows there are."""
     return with_running(cells, "sum", F.col("rows"), ["position"], ["cell"], is_small=True)
 
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskframe.operators.ordering import with_running
@@ -36,7 +36,7 @@ def stopping_points(curves: DataFrame, by: Sequence[str], patiences: Sequence[in
     )
     waited_out = F.col("round_no").cast("bigint") - F.col("best_round") >= F.col("patience")
 
-    def at_stop(column: str):
+    def at_stop(column: str) -> Column:
         # None of these columns ever falls along a curve: the first row has the least, the last the greatest.
         return F.coalesce(F.min(F.when(waited_out, F.col(column))), F.max(column))
 

@@ -26,20 +26,21 @@ MAX_LAYERS = 16
 
 @dataclass(frozen=True)
 class _Manifest:
-    """The table's layers from the oldest, and the merged delivery numbers as runs of [first, last]."""
+    """The layers from the oldest, the merged delivery numbers as runs of [first, last], and the pieces' columns."""
 
     version: int = 0
     layers: Sequence[str] = ()
     deliveries: Sequence[Sequence[int]] = ()
+    columns: Sequence[str] = ()
 
     def has(self, delivery: int) -> bool:
         return any(first <= delivery <= last for first, last in self.deliveries)
 
-    def after(self, delivery: int, layers: Sequence[str]) -> _Manifest:
+    def after(self, delivery: int, layers: Sequence[str], columns: Sequence[str]) -> _Manifest:
         runs = [[first, delivery if last == delivery - 1 else last] for first, last in self.deliveries]
         if all(last != delivery for _, last in runs):
             runs.append([delivery, delivery])
-        return _Manifest(self.version + 1, layers, runs)
+        return _Manifest(self.version + 1, layers, runs, columns)
 
 
 class RollupTable:
@@ -61,7 +62,9 @@ class RollupTable:
 
     def merge(self, pieces: DataFrame, delivery: int) -> bool:
         """Insert or update the keys in a delivery's ``pieces``; False if that delivery was merged before."""
-        manifest = self._manifest()
+        manifest, columns = self._manifest(), sorted(f"{name} {kind}" for name, kind in pieces.dtypes)
+        if manifest.layers and manifest.columns != columns:
+            raise ValueError(f"{self.folder.path} was built for other statistics or types; rebuild it elsewhere")
         if manifest.has(delivery):
             return False
         layers, layer = manifest.layers, f"layer-{manifest.version + 1:010}-{uuid.uuid4().hex}"
@@ -75,7 +78,7 @@ class RollupTable:
             stored = self.spark.read.schema(pieces.schema).parquet(*earlier)
             pieces = pieces.unionByName(keep_matching(stored, pieces, self.key))
         self.regroup(self.rollup.finish(pieces)).write.parquet(self.folder / f"{layer}/features")
-        manifest = manifest.after(delivery, [*layers, layer])
+        manifest = manifest.after(delivery, [*layers, layer], columns)
         self.folder.publish_text(f"manifest-{manifest.version:010}.json", json.dumps(asdict(manifest)))
         return True
 

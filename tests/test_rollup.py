@@ -92,6 +92,14 @@ def test_a_merge_writes_only_the_keys_it_mentions(spark, rows, tmp_path):
     assert written == [table.read().count(), 1, 0]
 
 
+def test_a_stored_table_refuses_other_statistics(spark, rows, tmp_path):
+    table = RollupTable(spark, str(tmp_path), PartialRollup(["id"], [row_count("all")]))
+    table.merge(table.rollup.pieces(rows), 1)
+    changed = RollupTable(spark, str(tmp_path), PartialRollup(["id"], MERGEABLE))
+    with pytest.raises(ValueError, match="other statistics"):
+        changed.merge(changed.rollup.pieces(rows), 2)
+
+
 def test_a_merge_that_stops_halfway_leaves_the_last_good_table(spark, rows, tmp_path):
     partial = PartialRollup(["id"], MERGEABLE)
     table = RollupTable(spark, str(tmp_path), partial)
