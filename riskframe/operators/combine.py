@@ -61,5 +61,7 @@ def keep_matching(df: DataFrame, keys: DataFrame, key: str) -> DataFrame:
     With few keys, ``df`` is not shuffled. If its files are sorted by the key, only the keys' range is read.
     """
     row_count, least, greatest = keys.agg(F.count("*"), F.min(key), F.max(key)).first()
-    wanted = broadcast_if_small(keys.select(key).distinct(), row_count)
-    return df.where(F.col(key).between(least, greatest)).join(wanted, key, "left_semi")
+    # Spark splits a hot key only if both sides come straight from a shuffle. Wrapping the key gives the distinct
+    # keys a shuffle of their own.
+    wanted = broadcast_if_small(keys.select(key).distinct().select(F.struct(key).alias("_wanted")), row_count)
+    return df.where(F.col(key).between(least, greatest)).join(wanted, F.struct(key) == F.col("_wanted"), "left_semi")
