@@ -59,8 +59,8 @@ def with_rank(
 def top_k(df: DataFrame, k: int, group: Sequence[str], order: Sequence[str | Column], name: str) -> DataFrame:
     """The first ``k`` rows of each group, numbered from 1.
 
-    Up to a configured ``k``, Spark applies the limit in each input partition before the shuffle, so a
-    large group never meets in one task. Beyond it the rows are ranked in slices.
+    Up to a configured ``k``, Spark applies the limit before the shuffle, so of a large group only ``k`` rows
+    per input partition meet in one task. Beyond it the rows are ranked in slices.
     """
     if k > int(df.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")):
         return _as_rank(with_running(df, "sum", F.lit(1), group, order).where(F.col("running") <= k), name)

@@ -1,9 +1,9 @@
 """A stored feature table that takes in new rows without being rebuilt.
 
 It is plain Parquet. Each delivery adds one layer with the delivery's partial roll-up and the new features of
-the keys it mentions; nothing else is rewritten. A layer counts only once a new manifest lists it, so a merge
-that stops halfway leaves the last good table. Nothing is ever deleted: layers that the latest manifest no
-longer lists are left to the storage's retention rules.
+the keys it mentions; the whole table is rewritten only when ``MAX_LAYERS`` have piled up. A layer counts only
+once a new manifest lists it, so a merge that stops halfway leaves the last good table. Nothing is ever deleted:
+layers that the latest manifest no longer lists can be removed by whoever runs the storage.
 """
 
 from __future__ import annotations

@@ -1,13 +1,16 @@
 import math
 import random
 
+import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
 from riskframe.operators.combine import attach, attach_packed, keep_matching, stack
+from riskframe.operators.encoding import one_hot_all
 from riskframe.operators.features import FeatureTable
 from riskframe.operators.partial_rollup import PartialRollup
-from riskframe.operators.rollup import rollup, row_count, statistics
+from riskframe.operators.rollup import feature_statistics, rollup, row_count, statistics
 from riskframe.sources import rollup_table
 from riskframe.sources.rollup_table import RollupTable
 from riskframe.storage import small_table
@@ -41,6 +44,20 @@ def test_statistics_of_small_groups(spark):
     ]
 
 
+def test_statistics_of_numbers_and_indicators_equal_those_of_pandas(rows):
+    table = rows.where("id NOT IN (1, 91, 92)").selectExpr("id", "x", "get(array('a', 'B', 'b'), part) AS c")
+    hows = ["min", "max", "mean", "sum", "var"]
+    encoded = one_hot_all(table)
+    result = rollup(encoded.frame, "id", statistics({"x": hows}) + feature_statistics(encoded.features, hows))
+    actual = result.long().toPandas().pivot(index="id", columns="feature", values="feature_value")
+
+    groups = pd.get_dummies(table.toPandas(), dummy_na=True, dtype=float).groupby("id")
+    assert len(actual.columns) == 5 * len(hows)
+    for how in hows:
+        expected = groups.agg(how).add_suffix(f"_{how}")
+        np.testing.assert_allclose(actual[expected.columns], expected, atol=1e-12)
+
+
 def test_a_segment_equals_a_filtered_rollup_joined_back(rows):
     together = rollup(rows, "id", [row_count("all"), *statistics(EVERYTHING, "some", "part = 1")])
     segment = rollup(rows.where("part = 1"), "id", statistics(EVERYTHING, "some"))
@@ -92,6 +109,13 @@ def test_a_merge_writes_only_the_keys_it_mentions(spark, rows, tmp_path):
     assert written == [table.read().count(), 1, 0]
 
 
+def test_deliveries_may_come_in_any_order(spark, rows, tmp_path):
+    table = RollupTable(spark, str(tmp_path), PartialRollup(["id"], [row_count("all")]))
+    pieces = table.rollup.pieces(rows.where("id = 93"))
+    assert [table.merge(pieces, delivery) for delivery in (3, 1, 3, 2, 1, 2)] == [True, True, False, True, False, False]
+    assert table.read().collect() == [(93, 3)]
+
+
 def test_a_stored_table_refuses_other_statistics(spark, rows, tmp_path):
     table = RollupTable(spark, str(tmp_path), PartialRollup(["id"], [row_count("all")]))
     table.merge(table.rollup.pieces(rows), 1)
