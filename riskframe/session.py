@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -33,8 +34,10 @@ def build_session(
 def concurrently(spark: SparkSession, jobs: Mapping[str, Callable[[], T]]) -> dict[str, T]:
     """Run independent Spark jobs at the same time and return their results by name.
 
-    The jobs inherit the caller's job group and tags, so cancelling the caller cancels them too.
+    The jobs inherit the caller's scratch scope, job group and tags, so cancelling the caller cancels them too.
     """
     with ThreadPoolExecutor(max(len(jobs), 1)) as pool:
-        running = {name: pool.submit(inheritable_thread_target(spark)(job)) for name, job in jobs.items()}
+        running = {
+            name: pool.submit(copy_context().run, inheritable_thread_target(spark)(job)) for name, job in jobs.items()
+        }
         return {name: future.result() for name, future in running.items()}

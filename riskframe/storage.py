@@ -7,13 +7,17 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+_SCOPE: ContextVar[list[Scratch] | None] = ContextVar("scratch_scope", default=None)
+
 
 class Folder:
     """A folder on any file system that Spark can reach."""
@@ -62,18 +66,33 @@ class Folder:
 
 
 class Scratch(Folder):
-    """A new, uniquely named folder under the checkpoint folder, removed when the application ends."""
+    """A new, uniquely named folder under the checkpoint folder, removed with its scope or the application."""
 
     def __init__(self, spark: SparkSession, purpose: str):
         super().__init__(spark, f"{_checkpoint_root(spark)}/riskframe-{purpose}-{uuid.uuid4().hex}")
         self._files.mkdirs(self._hadoop_path(self.path))
         self._files.deleteOnExit(self._hadoop_path(self.path))
+        if (scope := _SCOPE.get()) is not None:
+            scope.append(self)
 
     def remove(self) -> None:
         """Free the space early. Tables kept here can no longer be read."""
         self._files.delete(self._hadoop_path(self.path), True)
 
 
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """On leaving, remove the scratch folders that were made inside. Write or fetch all results before that."""
+    made: list[Scratch] = []
+    token = _SCOPE.set(made)
+    try:
+        yield
+    finally:
+        _SCOPE.reset(token)
+        for scratch in made:
+            scratch.remove()
+
+
 def write_table(df: DataFrame, path: str) -> DataFrame:
     """Write a Parquet table in place of an earlier one, and return it as read from there."""
     df.write.mode("overwrite").parquet(path)
