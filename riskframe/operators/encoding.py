@@ -12,21 +12,18 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskframe.functions.names import column_names, constant_array, quoted, sql_literal
-from riskframe.operators.combine import stack
-from riskframe.operators.features import CATEGORY, Feature, FeatureTable
+from riskframe.operators.combine import broadcast_if_small, stack
+from riskframe.operators.features import CATEGORY, Feature, FeatureTable, feature_array
 from riskframe.operators.ordering import with_rank, with_running
 from riskframe.storage import materialize, small_table
 
 NULL_CATEGORY = "nan"
 NO_CODE = -1
-MAX_INDICATORS = 10_000
 MAX_INLINE_CODES = 256
+WIDTH_SETTING, DEFAULT_MAX_WIDTH = "spark.riskframe.maxVectorWidth", 2_000_000
 
 _CODES_SCHEMA = "column_name string, category string, code int"
-
-
-class TooManyCategories(ValueError):
-    """There are more values than can each have a column. ``sparse_one_hot`` and ``fit_codes`` take any number."""
+_EVERY_ROW = "_every_row"
 
 
 @dataclass(frozen=True)
@@ -36,20 +33,35 @@ class Vocabulary:
     values: Mapping[str, Sequence[str | int]]
 
     @classmethod
-    def fit(cls, df: DataFrame, columns: Sequence[str] | None = None, limit: int = MAX_INDICATORS) -> Vocabulary:
+    def fit(cls, df: DataFrame, columns: Sequence[str] | None = None) -> Vocabulary:
         """Learn the values of ``columns`` (by default, all text columns) in one pass.
 
-        Every value becomes a column, so more than ``limit`` of them is an error: none is ever left out.
+        The values name the places of an encoded row, so they are as many as one such row is wide. A row wider than
+        the session's ``WIDTH_SETTING`` is refused, and no value is ever left out. ``sparse_one_hot``,
+        ``category_counts`` and ``fit_codes`` build no such rows and take any number.
         """
         columns = categorical_columns(df) if columns is None else columns
+        limit = int(df.sparkSession.conf.get(WIDTH_SETTING, str(DEFAULT_MAX_WIDTH)))
         found = _category_cells(df, columns).distinct().limit(limit + 1).collect() if columns else []
         if len(found) > limit:
-            raise TooManyCategories(f"{list(columns)} hold over {limit} values")
+            raise ValueError(f"{list(columns)} hold over {limit} values; drop any that are ids, or raise {WIDTH_SETTING}")
         values = {column: [] for column in columns}
         for column, category, number in found:
             values[column].append(category if number is None else number)
         return cls({column: sorted(categories) for column, categories in values.items()})
 
+    @property
+    def size(self) -> int:
+        return sum(map(len, self.values.values()))
+
+    def places(self, null_category: bool) -> dict[str, list[str]]:
+        """Each column's indicators in order, as text. The null category comes last and also takes the text "nan"."""
+        last = [NULL_CATEGORY] * null_category
+        return {column: [str(v) for v in values if v not in last] + last for column, values in self.values.items()}
+
+    def names(self, null_category: bool) -> list[str]:
+        return [f"{column}_{value}" for column, values in self.places(null_category).items() for value in values]
+
     def save(self, spark: SparkSession, path: str) -> None:
         rows = [
             (position, column, any(isinstance(value, int) for value in values), list(map(str, values)))
@@ -68,6 +80,11 @@ class Vocabulary:
         )
 
 
+def text_vocabulary(df: DataFrame, wanted: bool = True) -> Vocabulary:
+    """The values of all text columns; none, and no pass over the data, if categories are not ``wanted``."""
+    return Vocabulary.fit(df, None if wanted else ())
+
+
 def categorical_columns(df: DataFrame, declared: Sequence[str] = ()) -> list[str]:
     """All text columns, and the whole-number columns in ``declared``, in table order."""
     return [name for name, kind in df.dtypes if kind == "string" or name in declared]
@@ -100,34 +117,58 @@ def one_hot(
     )
 
 
-def one_hot_all(df: DataFrame, null_category: bool = True, keep: Sequence[str] = ()) -> FeatureTable:
-    """Encode all text columns with the values that they hold."""
-    return one_hot(df, Vocabulary.fit(df), null_category, keep)
+def one_hot_array(
+    df: DataFrame, vocabulary: Vocabulary, null_category: bool = False, keep: Sequence[str] = ()
+) -> FeatureTable:
+    """The features of ``one_hot`` held in one array and set by position, with one expression per column."""
+    blocks = []
+    for column, values in vocabulary.places(null_category).items():
+        text = F.col(quoted(column)).cast("string")
+        place = _place_in(values, F.coalesce(text, F.lit(NULL_CATEGORY)) if null_category else text)
+        zeros = F.array_repeat(F.lit(0), len(values))
+        # A window over zeros, a one and zeros again; the one falls just outside it for an unknown value.
+        blocks.append(F.slice(F.concat(zeros, F.array(F.lit(1)), zeros), len(values) + 1 - place, len(values)))
+    others = [column for column in df.columns if column not in vocabulary.values or column in keep]
+    return FeatureTable.of_arrays(df, others, [(F.concat(*blocks), vocabulary.names(null_category))])
 
 
 def indicator_array(encoded: FeatureTable) -> Column:
-    """The indicator columns of an encoded table as one array of 0s and 1s."""
-    columns = (quoted(feature.column) for feature in encoded.features if feature.kind == CATEGORY)
-    return F.expr(f"CAST(array({', '.join(columns)}) AS ARRAY<INT>)")
+    """The indicators of an encoded table as one array of 0s and 1s."""
+    return feature_array(encoded.of_kind(CATEGORY), "int")
 
 
-def indicators_set(encoded: FeatureTable, keys: Sequence[str]) -> DataFrame:
-    """One row per indicator that is 1: its name as ``feature``, ``indicator_no`` from 0, and ``indicator_count``."""
-    names = [feature.name for feature in encoded.of_kind(CATEGORY)]
+def indicator_sums(df: DataFrame, key: str, vocabulary: Vocabulary, null_category: bool, weight: Column) -> DataFrame:
+    """Per non-null key, the ``total`` weight of its rows and, as the array ``sums``, that of each indicator.
+
+    Only the cells that occur are counted and shuffled, so a row costs the same however many values there are.
+    The zeros are filled in at the end, once per key.
+    """
+    rows = df.where(F.col(key).isNotNull()).withColumn(_EVERY_ROW, F.lit(""))
+    rows = rows.withColumns({column: F.col(quoted(column)).cast("string") for column in vocabulary.values})
+    places = vocabulary.places(null_category) | {_EVERY_ROW: [""]}
+    cells = _category_cells(
+        rows.fillna(NULL_CATEGORY) if null_category else rows, list(places), F.col(key), weight.alias("weight")
+    )
+    pairs = [(column, value) for column, values in places.items() for value in values]
+    schema = "place int, column_name string, category string"
+    numbered = small_table(df.sparkSession, [(place, *pair) for place, pair in enumerate(pairs)], schema)
+    zeros_before = "array_repeat(0 * entry.weight, entry.place - coalesce(get(entries, number - 1).place, -1) - 1)"
+    filled = f"flatten(transform(entries, (entry, number) -> array_append({zeros_before}, entry.weight)))"
     return (
-        encoded.frame.select(*keys, F.posexplode(indicator_array(encoded)))
-        .where(F.col("col") == 1)
-        .select(
-            *keys,
-            constant_array(names, "string")[F.col("pos")].alias("feature"),
-            F.col("pos").alias("indicator_no"),
-            F.lit(len(names)).alias("indicator_count"),
-        )
+        cells.groupBy(key, "column_name", "category")
+        .agg(F.sum("weight").alias("weight"))
+        .join(broadcast_if_small(numbered, len(pairs)), ["column_name", "category"])
+        .groupBy(key)
+        .agg(F.sort_array(F.collect_list(F.struct("place", "weight"))).alias("entries"))
+        .selectExpr(key, "element_at(entries, -1).weight AS total", f"slice({filled}, 1, {len(pairs) - 1}) AS sums")
     )
 
 
 def sparse_one_hot(df: DataFrame, columns: Sequence[str], keys: Sequence[str]) -> DataFrame:
-    """The rows of ``indicators_set`` for any number of values, which are numbered and joined as a table."""
+    """One row per indicator that is 1: its name as ``feature``, ``indicator_no`` from 0, and ``indicator_count``.
+
+    The values are numbered and joined as a table, so there may be any number of them.
+    """
     cells = _category_cells(df, columns, *map(F.col, keys))
     values = materialize(cells.drop(*keys).distinct(), "categories")
     column_order = F.array_position(constant_array(columns, "string"), F.col("column_name"))

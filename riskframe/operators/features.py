@@ -5,12 +5,13 @@ from __future__ import annotations
 from collections import Counter
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass, replace
+from itertools import groupby
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
-from riskframe.functions.names import constant_array, quoted
+from riskframe.functions.names import column_names, constant_array, quoted
 from riskframe.functions.numeric import finite
 
 NUMERIC = "numeric"
@@ -20,17 +21,22 @@ VECTOR = "features"
 
 @dataclass(frozen=True)
 class Feature:
-    """A model input. ``name`` is exact; ``column`` differs only where Spark could not tell names apart."""
+    """A model input. ``name`` is exact; ``column`` differs only where Spark could not tell names apart.
+
+    Features that come by the thousand have no column until one is asked for. They share the column ``array``, in
+    the order in which they are listed.
+    """
 
     name: str
     column: str
     kind: str = NUMERIC
     origin: str = ""
+    array: str | None = None
 
 
 @dataclass(frozen=True)
 class FeatureTable:
-    """A wide DataFrame together with the list of its columns that are features."""
+    """A DataFrame together with the list of the features that its columns hold."""
 
     frame: DataFrame
     features: tuple[Feature, ...] = ()
@@ -40,6 +46,16 @@ class FeatureTable:
         """Take existing columns as numeric features."""
         return cls(frame, tuple(Feature(column, column) for column in columns))
 
+    @classmethod
+    def of_arrays(cls, frame: DataFrame, keep: Sequence[str], arrays: Iterable[tuple[Column, list]]) -> FeatureTable:
+        """The columns ``keep``, and category features given as arrays with the names of their elements."""
+        columns, features = [], []
+        for values, names in arrays:
+            if own := column_names(names, keep):
+                columns.append(values.alias(f"_{own[0]}"))
+                features += [Feature(name, column, CATEGORY, array=f"_{own[0]}") for name, column in zip(names, own)]
+        return cls(frame.select(*map(quoted, keep), *columns), tuple(features))
+
     @property
     def names(self) -> list[str]:
         return [feature.name for feature in self.features]
@@ -47,7 +63,7 @@ class FeatureTable:
     @property
     def other_columns(self) -> list[str]:
         """Keys, labels and whatever else is no feature."""
-        held = {feature.column for feature in self.features}
+        held = set(_holders(self.features))
         return [column for column in self.frame.columns if column not in held]
 
     def of_kind(self, kind: str) -> tuple[Feature, ...]:
@@ -56,16 +72,27 @@ class FeatureTable:
     def only(self, kind: str) -> FeatureTable:
         """Drop the features of other kinds; Spark then skips computing them."""
         kept = self.of_kind(kind)
-        columns = [*self.other_columns, *(feature.column for feature in kept)]
+        columns = [*self.other_columns, *_holders(kept)]
         return FeatureTable(self.frame.selectExpr(*map(quoted, columns)), kept)
 
     def from_origin(self, origin: str) -> FeatureTable:
         return replace(self, features=tuple(replace(feature, origin=origin) for feature in self.features))
 
+    def wide(self) -> FeatureTable:
+        """A column of its own for every feature."""
+        if not any(feature.array for feature in self.features):
+            return self
+        columns = [
+            f"{quoted(array)}[{place}] AS {quoted(feature.column)}" if array else quoted(feature.column)
+            for array, run in groupby(self.features, lambda feature: feature.array)
+            for place, feature in enumerate(run)
+        ]
+        frame = self.frame.selectExpr(*map(quoted, self.other_columns), *columns)
+        return FeatureTable(frame, tuple(replace(feature, array=None) for feature in self.features))
+
     def packed(self) -> DataFrame:
         """The features as one array of doubles, beside all other columns."""
-        values = _array(f"double({quoted(feature.column)})" for feature in self.features)
-        return with_vector(self.frame, values, self.names, drop=(feature.column for feature in self.features))
+        return with_vector(self.frame, feature_array(self.features), self.names, drop=_holders(self.features))
 
     def vectors(self) -> DataFrame:
         """The packed features as model input, in which NaN and infinities are null."""
@@ -76,6 +103,20 @@ class FeatureTable:
         return melt(self.packed(), name_as, value_as)
 
 
+def feature_array(features: Sequence[Feature], element: str = "double") -> Column:
+    """The values of the features as one array, wherever they are held."""
+    parts = []
+    for array, run in groupby(features, lambda feature: feature.array):
+        values = [f"{element}({quoted(feature.column)})" for feature in run]
+        if array:
+            nulls = f"array_repeat({element}(NULL), {len(values)})"
+            parts.append(f"coalesce(CAST({quoted(array)} AS ARRAY<{element}>), {nulls})")
+        else:
+            parts.append(f"array({', '.join(values)})")
+    joined = f"concat({', '.join(parts)})" if len(parts) > 1 else "".join(parts) or "array()"
+    return F.expr(f"CAST({joined} AS ARRAY<{element}>)")
+
+
 def numeric_columns(df: DataFrame, exclude: Iterable[str] = ()) -> list[str]:
     """Names of the numeric columns in table order, found by type so that new columns need no code."""
     excluded = set(exclude)
@@ -153,5 +194,5 @@ def melt(vectors: DataFrame, name_as: str, value_as: str) -> DataFrame:
     return cells.select(*others, name_at(vectors).alias(name_as), F.col("value").alias(value_as))
 
 
-def _array(elements: Iterable[str]) -> Column:
-    return F.expr(f"CAST(array({', '.join(elements)}) AS ARRAY<DOUBLE>)")
+def _holders(features: Iterable[Feature]) -> list[str]:
+    return list(dict.fromkeys(feature.array or feature.column for feature in features))

@@ -10,12 +10,17 @@ from __future__ import annotations
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskframe.functions.names import column_names, feature_name, quoted
+from riskframe.operators.combine import attach
+from riskframe.operators.encoding import Vocabulary, indicator_sums, one_hot
 from riskframe.operators.features import CATEGORY, NUMERIC, Feature, FeatureTable
 
+# Up to this many categories, a sum for each in the one aggregation is cheaper than counting them apart.
+MAX_SUMMED_INDICATORS = 200
+
 _AGGREGATES = {
     "min": "min({})",
     "max": "max({})",
@@ -28,11 +33,11 @@ _AGGREGATES = {
 }
 # All of an indicator's statistics follow from its number of ones, so it adds just that sum to the shuffle.
 _OF_INDICATOR = {
-    "min": "int(sum({0}) = count(1))",
-    "max": "int(sum({0}) > 0)",
-    "mean": "sum({0}) / count(1)",
-    "sum": "sum({0})",
-    "var": "try_divide(double(sum({0})) * (count(1) - sum({0})), double(count(1)) * (count(1) - 1))",
+    "min": "int({ones} = {rows})",
+    "max": "int({ones} > 0)",
+    "mean": "{ones} / {rows}",
+    "sum": "{ones}",
+    "var": "try_divide(double({ones}) * ({rows} - {ones}), double({rows}) * ({rows} - 1))",
 }
 _UNDEFINED_WITH_INFINITIES = ("mean", "sum", "var")
 
@@ -97,12 +102,43 @@ def rollup(df: DataFrame, key: str, wanted: Sequence[Statistic]) -> FeatureTable
     )
 
 
+def rollup_with_categories(
+    df: DataFrame,
+    key: str,
+    wanted: Sequence[Statistic],
+    vocabulary: Vocabulary,
+    prefix: str = "",
+    hows: Sequence[str] = ("mean",),
+    null_category: bool = True,
+) -> FeatureTable:
+    """``rollup``, and the statistics ``hows`` of every category's indicator. Both plans give the same features."""
+    if is_long_tailed(vocabulary):
+        names = [feature_name(prefix, name) for name in vocabulary.names(null_category)]
+        counted = indicator_statistics(indicator_sums(df, key, vocabulary, null_category, F.lit(1)), key, names, hows)
+        return attach(rollup(df, key, wanted), [counted], key)
+    encoded = one_hot(df, vocabulary, null_category, keep=list(vocabulary.values))
+    return rollup(encoded.frame, key, [*wanted, *feature_statistics(encoded.features, hows, prefix)])
+
+
+def is_long_tailed(vocabulary: Vocabulary) -> bool:
+    return vocabulary.size > MAX_SUMMED_INDICATORS
+
+
+def indicator_statistics(sums: DataFrame, key: str, names: Sequence[str], hows: Sequence[str]) -> FeatureTable:
+    """The features ``name_how`` from the result of ``indicator_sums``."""
+
+    def of_all(how: str) -> Column:
+        return F.expr(f"transform(sums, ones -> {_OF_INDICATOR[how].format(ones='ones', rows='total')})")
+
+    return FeatureTable.of_arrays(sums, [key], [(of_all(how), [f"{name}_{how}" for name in names]) for how in hows])
+
+
 def _aggregate(statistic: Statistic, types: Mapping[str, str]) -> str:
     value = "1" if statistic.how == "size" else quoted(statistic.column)
     if statistic.where:
         value = f"IF({statistic.where}, {value}, NULL)"
     elif statistic.kind == CATEGORY and types[statistic.column] == "int" and statistic.how in _OF_INDICATOR:
-        return _OF_INDICATOR[statistic.how].format(value)
+        return _OF_INDICATOR[statistic.how].format(ones=f"sum({value})", rows="count(1)")
     sql = _AGGREGATES[statistic.how].format(value)
     if statistic.how in _UNDEFINED_WITH_INFINITIES and types.get(statistic.column) in ("float", "double"):
         sql = f"nanvl({sql}, NULL)"

@@ -12,17 +12,15 @@ from riskframe.functions.numeric import ratio
 from riskframe.operators.cleaning import Rule, clean, without_nan
 from riskframe.operators.combine import stack
 from riskframe.operators.encoding import (
-    TooManyCategories,
     Vocabulary,
     apply_codes,
     categorical_columns,
     fit_codes,
     indicator_array,
-    indicators_set,
-    one_hot,
+    one_hot_array,
     sparse_one_hot,
 )
-from riskframe.operators.features import NUMERIC, Feature, FeatureTable, numeric_columns
+from riskframe.operators.features import Feature, FeatureTable, numeric_columns
 from riskframe.session import concurrently
 from riskframe.sources.schemas import APPLICANT, APPLICATION_TABLES, NON_FEATURES
 from riskframe.sources.tables import Tables, read_table, read_tables
@@ -62,9 +60,11 @@ class ApplicationEncoding:
     flag_codes: DataFrame
 
     @classmethod
-    def fit(cls, stacked: DataFrame) -> ApplicationEncoding:
+    def fit(cls, stacked: DataFrame, categories: bool = True) -> ApplicationEncoding:
+        """Without ``categories`` no value is learned, so there are only the numeric features."""
+        no_values = Vocabulary(dict.fromkeys(_indicator_columns(stacked), ()))
         jobs = {
-            "vocabulary": lambda: fit_application_vocabulary(stacked),
+            "vocabulary": lambda: fit_application_vocabulary(stacked) if categories else no_values,
             "flag_codes": lambda: fit_codes(stacked, OWNERSHIP_FLAGS, _row_order()),
         }
         return cls(**concurrently(stacked.sparkSession, jobs))
@@ -74,7 +74,7 @@ class ApplicationEncoding:
         numbers = clean(apply_codes(applications, OWNERSHIP_FLAGS, self.flag_codes), MAGIC_VALUE_RULES)
         numbers = numbers.withColumns({name: ratio(*map(F.col, pair)) for name, pair in RATIOS.items()})
         numeric = numeric_columns(numbers, exclude=[*NON_FEATURES, *self.vocabulary.values])
-        encoded = one_hot(numbers, self.vocabulary, null_category)
+        encoded = one_hot_array(numbers, self.vocabulary, null_category)
         return FeatureTable(encoded.frame, (*map(Feature, numeric, numeric), *encoded.features))
 
     def save(self, path: str) -> None:
@@ -98,16 +98,21 @@ def fit_application_vocabulary(applications: DataFrame) -> Vocabulary:
     return Vocabulary.fit(applications, _indicator_columns(applications))
 
 
-def build_application_features(tables: Tables, null_category: bool = False) -> FeatureTable:
-    """The wide table of application features, with categories learned from all the given applications."""
+def build_application_features(tables: Tables, null_category: bool = False, categories: bool = True) -> FeatureTable:
+    """The application features, with categories learned from all the given applications."""
     stacked = stack_applications(tables)
-    return ApplicationEncoding.fit(stacked).features(stacked, null_category)
+    return ApplicationEncoding.fit(stacked, categories).features(stacked, null_category)
+
+
+def application_indicators(stacked: DataFrame) -> FeatureTable:
+    """The applications with a 0/1 column in place of each category value, and the list of these columns."""
+    return one_hot_array(stacked, fit_application_vocabulary(stacked)).wide()
 
 
 def encode_new_applications(applications: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """Indicators of a fixed width, and how many of each application's values the vocabulary does not know."""
     columns = list(vocabulary.values)
-    encoded = one_hot(clean(applications, NEW_APPLICATION_RULES), vocabulary, keep=columns)
+    encoded = one_hot_array(clean(applications, NEW_APPLICATION_RULES), vocabulary, keep=columns)
     filled = sum(F.col(quoted(column)).isNotNull().cast("int") for column in columns)
     known = F.size(F.array_remove("indicators", 0))
     return encoded.frame.withColumn("indicators", indicator_array(encoded)).select(
@@ -122,17 +127,13 @@ def stacked_applications(spark: SparkSession, folder: str) -> DataFrame:
 
 def application_features(spark: SparkSession, folder: str) -> DataFrame:
     """The numeric features of every application: coded flags, cleaned numbers and affordability ratios."""
-    return build_application_features(read_tables(spark, folder, APPLICATION_TABLES)).only(NUMERIC).frame
+    return build_application_features(read_tables(spark, folder, APPLICATION_TABLES), categories=False).frame
 
 
 def application_one_hot(spark: SparkSession, folder: str) -> DataFrame:
-    """The category indicators of every application in sparse form: one row for each that is 1."""
+    """``application_indicators`` in sparse form: one row for each indicator that is 1."""
     stacked = stacked_applications(spark, folder)
-    try:
-        wide = one_hot(stacked, fit_application_vocabulary(stacked))
-    except TooManyCategories:
-        return sparse_one_hot(stacked, _indicator_columns(stacked), [SOURCE, APPLICANT])
-    return indicators_set(wide, [SOURCE, APPLICANT])
+    return sparse_one_hot(stacked, _indicator_columns(stacked), [SOURCE, APPLICANT])
 
 
 def factorize_categories(spark: SparkSession, folder: str) -> DataFrame:

@@ -5,13 +5,22 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from riskframe.functions.names import quoted
 from riskframe.operators.cleaning import Rule, clean
 from riskframe.operators.combine import attach
-from riskframe.operators.encoding import one_hot_all
-from riskframe.operators.features import CATEGORY, NUMERIC, FeatureTable
-from riskframe.operators.rollup import rollup, shares, statistics
+from riskframe.operators.encoding import Vocabulary, indicator_sums, text_vocabulary
+from riskframe.operators.features import CATEGORY, NUMERIC, FeatureTable, feature_array
+from riskframe.operators.rollup import (
+    Statistic,
+    indicator_statistics,
+    is_long_tailed,
+    rollup,
+    rollup_with_categories,
+    shares,
+    statistics,
+)
 from riskframe.session import concurrently
 from riskframe.sources.schemas import APPLICANT, BUREAU_LOAN
 from riskframe.sources.tables import read_table, read_tables
@@ -58,14 +67,14 @@ LOAN_MONTH_STATISTICS = {
 SEGMENTS = {"buro": None, "active": "credit_active = 'Active'", "closed": "credit_active = 'Closed'"}
 
 
-def build_loan_months(bureau_balance: DataFrame, null_category: bool = True) -> FeatureTable:
+def build_loan_months(bureau_balance: DataFrame, statuses: Vocabulary, null_category: bool = True) -> FeatureTable:
     """Per loan, the span and number of its monthly reports and the share of each status."""
-    reports = one_hot_all(bureau_balance, null_category)
-    return rollup(reports.frame, BUREAU_LOAN, statistics(MONTH_STATISTICS) + shares(reports.features))
+    wanted = statistics(MONTH_STATISTICS)
+    return rollup_with_categories(bureau_balance, BUREAU_LOAN, wanted, statuses, null_category=null_category)
 
 
 def build_bureau_features(
-    bureau: DataFrame, bureau_balance: DataFrame, null_category: bool = True
+    bureau: DataFrame, bureau_balance: DataFrame, null_category: bool = True, categories: bool = True
 ) -> FeatureTable:
     """Per applicant, statistics of all, active and closed loans, and the mix of categories and statuses.
 
@@ -74,14 +83,14 @@ def build_bureau_features(
     """
 
     def own_columns() -> FeatureTable:
-        loans = one_hot_all(clean(bureau, OUTLIER_RULES), null_category, keep=["credit_active"])
-        return _by_applicant(loans, LOAN_STATISTICS)
+        loans, wanted = clean(bureau, OUTLIER_RULES), _by_segment(LOAN_STATISTICS)
+        vocabulary = text_vocabulary(bureau, categories)
+        return rollup_with_categories(loans, APPLICANT, wanted, vocabulary, "buro", null_category=null_category)
 
     def monthly_reports() -> FeatureTable:
         # Rolled up apart, so that only these three columns of a loan are shuffled to meet its reports.
         links = FeatureTable(bureau.select(BUREAU_LOAN, APPLICANT, "credit_active"))
-        loans = attach(links, [build_loan_months(bureau_balance, null_category)], BUREAU_LOAN)
-        return _by_applicant(loans, LOAN_MONTH_STATISTICS)
+        return _reports_by_applicant(links, bureau_balance, text_vocabulary(bureau_balance, categories), null_category)
 
     parts = concurrently(bureau.sparkSession, {"loans": own_columns, "months": monthly_reports})
     return attach(parts["loans"], [parts["months"]], APPLICANT)
@@ -95,20 +104,19 @@ def bureau_outlier_cleaning(spark: SparkSession, folder: str) -> DataFrame:
 
 def bureau_loan_months(spark: SparkSession, folder: str) -> DataFrame:
     """Every outside loan with the span, number and status mix of its reports; null if it has none."""
-    tables = read_tables(spark, folder, BUREAU_TABLES)
-    loans = attach(FeatureTable(tables["bureau"]), [build_loan_months(tables["bureau_balance"])], BUREAU_LOAN)
-    status_shares = ", ".join(quoted(feature.column) for feature in loans.of_kind(CATEGORY))
-    return loans.frame.selectExpr(
+    bureau, reports = read_tables(spark, folder, BUREAU_TABLES).values()
+    loans = attach(FeatureTable(bureau), [build_loan_months(reports, text_vocabulary(reports))], BUREAU_LOAN)
+    return loans.frame.select(
         BUREAU_LOAN,
         APPLICANT,
         *(feature.column for feature in loans.of_kind(NUMERIC)),
-        f"IF(months_balance_size > 0, array({status_shares}), NULL) AS status_shares",
+        F.when(F.col("months_balance_size") > 0, feature_array(loans.of_kind(CATEGORY))).alias("status_shares"),
     )
 
 
 def bureau_features(spark: SparkSession, folder: str) -> DataFrame:
     """Per applicant, 27 statistics each of all, of the active and of the closed outside loans."""
-    return build_bureau_features(**read_tables(spark, folder, BUREAU_TABLES)).only(NUMERIC).frame
+    return build_bureau_features(**read_tables(spark, folder, BUREAU_TABLES), categories=False).frame
 
 
 def bureau_category_shares(spark: SparkSession, folder: str) -> DataFrame:
@@ -117,6 +125,22 @@ def bureau_category_shares(spark: SparkSession, folder: str) -> DataFrame:
     return features.only(CATEGORY).long(value_as="share")
 
 
-def _by_applicant(loans: FeatureTable, spec: Mapping[str, Sequence[str]]) -> FeatureTable:
-    wanted = [statistic for prefix, where in SEGMENTS.items() for statistic in statistics(spec, prefix, where)]
-    return rollup(loans.frame, APPLICANT, wanted + shares(loans.of_kind(CATEGORY), "buro"))
+def _by_segment(spec: Mapping[str, Sequence[str]]) -> list[Statistic]:
+    return [statistic for prefix, where in SEGMENTS.items() for statistic in statistics(spec, prefix, where)]
+
+
+def _reports_by_applicant(
+    links: FeatureTable, reports: DataFrame, statuses: Vocabulary, null_category: bool
+) -> FeatureTable:
+    """Few statuses pass through both roll-ups as columns. Many are summed apart, weighted by their loan's length."""
+    as_columns = Vocabulary({}) if is_long_tailed(statuses) else statuses
+    loans = attach(links, [build_loan_months(reports, as_columns, null_category)], BUREAU_LOAN)
+    wanted = _by_segment(LOAN_MONTH_STATISTICS) + shares(loans.of_kind(CATEGORY), "buro")
+    rolled_up = rollup(loans.frame, APPLICANT, wanted)
+    if as_columns is statuses:
+        return rolled_up
+    counts = reports.groupBy(BUREAU_LOAN, *map(quoted, statuses.values)).agg(F.count("*").alias("_months"))
+    counts = counts.join(loans.frame.select(BUREAU_LOAN, APPLICANT, "months_balance_size"), BUREAU_LOAN)
+    sums = indicator_sums(counts, APPLICANT, statuses, null_category, F.expr("_months / months_balance_size"))
+    names = [f"buro_{name}_mean" for name in statuses.names(null_category)]
+    return attach(rolled_up, [indicator_statistics(sums, APPLICANT, names, ["mean"])], APPLICANT)

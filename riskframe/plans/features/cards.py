@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from riskframe.operators.cleaning import Rule, clean
-from riskframe.operators.encoding import one_hot_all
+from riskframe.operators.encoding import text_vocabulary
 from riskframe.operators.features import FeatureTable, numeric_columns
-from riskframe.operators.rollup import feature_statistics, rollup, row_count, statistics
+from riskframe.operators.rollup import rollup_with_categories, row_count, statistics
 from riskframe.sources.schemas import APPLICANT, EARLIER_LOAN
 from riskframe.sources.tables import read_table
 
@@ -21,16 +21,12 @@ NEGATIVE_DRAWING_RULES = (
 CARD_STATISTICS = ("min", "max", "mean", "sum", "var")
 
 
-def build_card_features(balances: DataFrame, null_category: bool = True) -> FeatureTable:
+def build_card_features(balances: DataFrame, null_category: bool = True, categories: bool = True) -> FeatureTable:
     """Per applicant, five statistics of every number and indicator. Columns are found by type, not name."""
     numbers = numeric_columns(balances, exclude=[APPLICANT, EARLIER_LOAN])
-    encoded = one_hot_all(clean(balances, NEGATIVE_DRAWING_RULES), null_category)
-    wanted = [
-        *statistics(dict.fromkeys(numbers, CARD_STATISTICS), "cc"),
-        *feature_statistics(encoded.features, CARD_STATISTICS, "cc"),
-        row_count("cc"),
-    ]
-    return rollup(encoded.frame, APPLICANT, wanted)
+    rows, vocabulary = clean(balances, NEGATIVE_DRAWING_RULES), text_vocabulary(balances, categories)
+    wanted = [*statistics(dict.fromkeys(numbers, CARD_STATISTICS), "cc"), row_count("cc")]
+    return rollup_with_categories(rows, APPLICANT, wanted, vocabulary, "cc", CARD_STATISTICS, null_category)
 
 
 def credit_card_features(spark: SparkSession, folder: str) -> DataFrame:

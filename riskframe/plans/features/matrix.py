@@ -13,7 +13,6 @@ from riskframe.functions.names import quoted
 from riskframe.operators.combine import attach, attach_packed
 from riskframe.operators.features import (
     CATEGORY,
-    NUMERIC,
     VECTOR,
     Feature,
     FeatureTable,
@@ -58,12 +57,9 @@ class Matrix:
         parts = (self.application, *self.history)
         return sorted((feature for part in parts for feature in part.features), key=lambda f: f.name)
 
-    def only(self, kind: str) -> Matrix:
-        return Matrix(self.application.only(kind), [part.only(kind) for part in self.history])
-
     def wide(self) -> FeatureTable:
         """One typed column per feature."""
-        return attach(self.application, self.history, APPLICANT)
+        return attach(self.application, self.history, APPLICANT).wide()
 
     def packed(self) -> DataFrame:
         """All values as they are, in one array."""
@@ -97,34 +93,34 @@ class Matrix:
         return small_table(self.application.frame.sparkSession, rows, schema)
 
 
-def build_history_features(tables: Tables) -> list[FeatureTable]:
-    """The five roll-ups by applicant. Their vocabularies are learned side by side."""
+def build_history_features(tables: Tables, categories: bool = True) -> list[FeatureTable]:
+    """The five roll-ups by applicant. Their vocabularies are learned side by side, if ``categories`` are wanted."""
     builders = {
-        "bureau": lambda: build_bureau_features(tables["bureau"], tables["bureau_balance"]),
-        "previous_application": lambda: build_previous_features(tables["previous_application"]),
-        "pos_cash_balance": lambda: build_pos_cash_features(tables["pos_cash_balance"]),
+        "bureau": lambda: build_bureau_features(tables["bureau"], tables["bureau_balance"], categories=categories),
+        "previous_application": lambda: build_previous_features(tables["previous_application"], categories=categories),
+        "pos_cash_balance": lambda: build_pos_cash_features(tables["pos_cash_balance"], categories=categories),
         "installments_payments": lambda: build_installment_features(tables["installments_payments"]),
-        "credit_card_balance": lambda: build_card_features(tables["credit_card_balance"]),
+        "credit_card_balance": lambda: build_card_features(tables["credit_card_balance"], categories=categories),
     }
     rollups = concurrently(tables["bureau"].sparkSession, builders)
     return [rollup.from_origin(origin) for origin, rollup in rollups.items()]
 
 
-def build_matrix(tables: Tables) -> Matrix:
+def build_matrix(tables: Tables, categories: bool = True) -> Matrix:
     """Without ``application_test`` in ``tables``, categories and codes are learned from training rows alone."""
     parts = concurrently(
         tables["application_train"].sparkSession,
         {
-            "application": lambda: build_application_features(tables).from_origin("application"),
-            "history": lambda: build_history_features(tables),
+            "application": lambda: build_application_features(tables, categories=categories).from_origin("application"),
+            "history": lambda: build_history_features(tables, categories),
         },
     )
     return Matrix(**parts)
 
 
-def load_matrix(spark: SparkSession, folder: str) -> Matrix:
-    """The matrix of all eight inputs in ``folder``."""
-    return build_matrix(read_tables(spark, folder))
+def load_matrix(spark: SparkSession, folder: str, categories: bool = True) -> Matrix:
+    """The matrix of all eight inputs in ``folder``; without ``categories``, only its numeric features."""
+    return build_matrix(read_tables(spark, folder), categories)
 
 
 def store_vectors(spark: SparkSession, folder: str, options: MatrixOptions = MatrixOptions()) -> DataFrame:
@@ -151,7 +147,7 @@ def write_matrix(
 
 def feature_matrix(spark: SparkSession, folder: str) -> DataFrame:
     """Every applicant with all numeric features: the part of the matrix whose names do not come from data."""
-    wide = load_matrix(spark, folder).only(NUMERIC).wide()
+    wide = load_matrix(spark, folder, categories=False).wide()
     return wide.frame.selectExpr(SOURCE, APPLICANT, TARGET, *(quoted(f.column) for f in wide.features))
 
 
@@ -172,7 +168,7 @@ def matrix_missing_profile(spark: SparkSession, folder: str) -> DataFrame:
 
 def matrix_numeric_downcast(spark: SparkSession, folder: str) -> DataFrame:
     """The range and narrowest type of the id and of each 64-bit numeric feature."""
-    _, changes = load_matrix(spark, folder).only(NUMERIC).narrowed()
+    _, changes = load_matrix(spark, folder, categories=False).narrowed()
     return small_table(spark, changes, TYPE_CHANGE_SCHEMA)
 
 

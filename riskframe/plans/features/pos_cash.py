@@ -5,10 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskframe.operators.encoding import one_hot_all
+from riskframe.operators.encoding import text_vocabulary
 from riskframe.operators.features import FeatureTable
 from riskframe.operators.partial_rollup import PartialRollup
-from riskframe.operators.rollup import Statistic, rollup, row_count, shares, statistics
+from riskframe.operators.rollup import Statistic, rollup_with_categories, row_count, statistics
 from riskframe.sources.rollup_table import RollupTable
 from riskframe.sources.schemas import APPLICANT
 from riskframe.sources.tables import read_table
@@ -22,10 +22,10 @@ BALANCE_STATISTICS = {
 POS_ROLLUP = (*statistics(BALANCE_STATISTICS, "pos"), row_count("pos"))
 
 
-def build_pos_cash_features(balances: DataFrame, null_category: bool = True) -> FeatureTable:
+def build_pos_cash_features(balances: DataFrame, null_category: bool = True, categories: bool = True) -> FeatureTable:
     """Per applicant, the history span, arrears and status mix over all loans pooled."""
-    encoded = one_hot_all(balances, null_category)
-    return rollup(encoded.frame, APPLICANT, [*POS_ROLLUP, *shares(encoded.features, "pos")])
+    vocabulary = text_vocabulary(balances, categories)
+    return rollup_with_categories(balances, APPLICANT, POS_ROLLUP, vocabulary, "pos", null_category=null_category)
 
 
 def stored_pos_cash_features(spark: SparkSession, path: str) -> RollupTable:

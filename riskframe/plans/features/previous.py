@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from riskframe.functions.numeric import ratio, replace_infinity
 from riskframe.operators.cleaning import Rule, clean
-from riskframe.operators.encoding import indicator_array, one_hot_all
-from riskframe.operators.features import CATEGORY, NUMERIC, FeatureTable
-from riskframe.operators.rollup import rollup, shares, statistics
+from riskframe.operators.encoding import indicator_array, one_hot_array, text_vocabulary
+from riskframe.operators.features import CATEGORY, FeatureTable
+from riskframe.operators.rollup import rollup_with_categories, statistics
 from riskframe.sources.schemas import APPLICANT, EARLIER_LOAN
 from riskframe.sources.tables import read_table
 
@@ -52,11 +52,11 @@ def clean_previous_applications(previous: DataFrame) -> DataFrame:
     )
 
 
-def build_previous_features(previous: DataFrame, null_category: bool = True) -> FeatureTable:
+def build_previous_features(previous: DataFrame, null_category: bool = True, categories: bool = True) -> FeatureTable:
     """Per applicant, statistics of earlier applications and the share of each category among them."""
-    encoded = one_hot_all(clean_previous_applications(previous), null_category)
-    wanted = statistics(PREVIOUS_STATISTICS, "prev") + shares(encoded.features, "prev")
-    return rollup(encoded.frame, APPLICANT, wanted)
+    rows, wanted = clean_previous_applications(previous), statistics(PREVIOUS_STATISTICS, "prev")
+    vocabulary = text_vocabulary(previous, categories)
+    return rollup_with_categories(rows, APPLICANT, wanted, vocabulary, "prev", null_category=null_category)
 
 
 def previous_application_cleaning(spark: SparkSession, folder: str) -> DataFrame:
@@ -67,7 +67,7 @@ def previous_application_cleaning(spark: SparkSession, folder: str) -> DataFrame
 
 def previous_application_features(spark: SparkSession, folder: str) -> DataFrame:
     """Per applicant, 36 statistics of the amounts, terms and dates of earlier applications."""
-    return build_previous_features(read_table(spark, folder, "previous_application")).only(NUMERIC).frame
+    return build_previous_features(read_table(spark, folder, "previous_application"), categories=False).frame
 
 
 def previous_category_shares(spark: SparkSession, folder: str) -> DataFrame:
@@ -78,6 +78,7 @@ def previous_category_shares(spark: SparkSession, folder: str) -> DataFrame:
 
 def one_hot_null_category(spark: SparkSession, folder: str) -> DataFrame:
     """Every earlier application's categories as 0/1 indicators, with one for "missing" in each column."""
-    encoded = one_hot_all(read_table(spark, folder, "previous_application"))
+    previous = read_table(spark, folder, "previous_application")
+    encoded = one_hot_array(previous, text_vocabulary(previous), null_category=True)
     indicators = indicator_array(encoded).alias("indicators", metadata={"names": encoded.names})
     return encoded.frame.select(EARLIER_LOAN, indicators)

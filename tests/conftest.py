@@ -8,6 +8,12 @@ from riskframe.session import build_session
 from tests.rough import write_rough_copy
 
 
+def data_folder(scale):
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
+    return os.path.join(os.environ["TEST_DATA_DIR"], scale)
+
+
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     settings = {"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "8g"}
@@ -20,17 +26,26 @@ def spark(tmp_path_factory):
 
 @pytest.fixture(scope="session")
 def tiny_data():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    return data_folder("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def small_data():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return data_folder("sf0.01")
 
 
 @pytest.fixture(scope="session")
 def large_data():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+    return data_folder("sf0.1")
+
+
+@pytest.fixture
+def session_setting(spark):
+    """Set a session setting until the end of the test."""
+    changed = []
+    yield lambda name, value: changed.append(name) or spark.conf.set(name, value)
+    for name in changed:
+        spark.conf.unset(name)
 
 
 @pytest.fixture

@@ -1,14 +1,14 @@
-from functools import partial
-
 import pytest
 from pyspark.sql import functions as F
 
 from riskframe.operators import encoding, ordering
-from riskframe.operators.encoding import Vocabulary, apply_codes, fit_codes, indicator_array, one_hot
-from riskframe.plans.features.applications import application_one_hot
+from riskframe.operators.encoding import Vocabulary, apply_codes, fit_codes, indicator_array, one_hot, one_hot_array
+from riskframe.plans.features.applications import application_indicators, application_one_hot, stacked_applications
 from riskframe.storage import materialize, small_table
 from tests.compare import assert_same_table
 
+BOTH_FORMS = pytest.mark.parametrize("encode", [one_hot, one_hot_array])
+
 
 def indicators(encoded):
     return [row[0] for row in encoded.frame.select(indicator_array(encoded)).collect()]
@@ -22,37 +22,43 @@ def test_text_sorts_by_code_point_and_whole_numbers_by_value(spark, tmp_path):
     assert list(Vocabulary.load(spark, str(tmp_path / "vocabulary")).values.items()) == list(vocabulary.values.items())
 
 
-def test_too_many_values_are_an_error_rather_than_dropped(spark):
+def test_too_many_values_are_an_error_rather_than_dropped(spark, session_setting):
+    session_setting(encoding.WIDTH_SETTING, 5)
     with pytest.raises(ValueError, match="over 5 values"):
-        Vocabulary.fit(spark.range(6), ["id"], limit=5)
+        Vocabulary.fit(spark.range(6), ["id"])
 
 
-def test_null_has_an_indicator_only_on_request(spark):
+@BOTH_FORMS
+def test_null_has_an_indicator_only_on_request(spark, encode):
     table = small_table(spark, zip(["b", "a", None, "nan"]), "c string")
-    plain, with_null = (one_hot(table, Vocabulary.fit(table), flag) for flag in (False, True))
+    plain, with_null = (encode(table, Vocabulary.fit(table), flag) for flag in (False, True))
     assert plain.names == with_null.names == ["c_a", "c_b", "c_nan"]
     assert indicators(plain) == [[0, 1, 0], [1, 0, 0], [0, 0, 0], [0, 0, 1]]
     assert indicators(with_null) == [[0, 1, 0], [1, 0, 0], [0, 0, 1], [0, 0, 1]]
 
 
-def test_unknown_values_give_zeros(spark):
+@BOTH_FORMS
+def test_unknown_values_give_zeros(spark, encode):
     table = small_table(spark, zip(["z", "a"]), "c string")
-    assert indicators(one_hot(table, Vocabulary({"c": ["a"]}), null_category=True)) == [[0, 0], [1, 0]]
+    assert indicators(encode(table, Vocabulary({"c": ["a"]}), null_category=True)) == [[0, 0], [1, 0]]
 
 
-def test_awkward_values_keep_their_names_and_can_be_stored(spark):
+@BOTH_FORMS
+def test_awkward_values_keep_their_names_and_can_be_stored(spark, encode):
     values = sorted(["Clerk", "clerk", "Clerk ", "a.b", "a`b", "it's", "${x}", "", "Café", "Café", "x" * 700])
     table = small_table(spark, enumerate(values), "id int, c string")
-    encoded = encoding.one_hot_all(table, null_category=False)
+    encoded = encode(table, Vocabulary.fit(table)).wide()
     assert encoded.names == [f"c_{value}" for value in values]
     ones = encoded.long().where("feature_value = 1")
     assert sorted((row.id, row.feature) for row in ones.collect()) == list(enumerate(encoded.names))
     assert sorted(materialize(encoded.frame, "test").collect()) == sorted(encoded.frame.collect())
 
 
-def test_applications_with_too_many_values_for_columns_get_the_same_indicators(spark, rough_data, monkeypatch):
-    from_columns = application_one_hot(spark, rough_data)
-    monkeypatch.setattr(Vocabulary, "fit", partial(Vocabulary.fit, limit=10))
+def test_sparse_application_indicators_are_the_ones_of_the_wide_form(spark, rough_data, monkeypatch):
+    wide = application_indicators(stacked_applications(spark, rough_data))
+    ones = wide.long().where("feature_value = 1").select("source_file", "sk_id_curr", "feature")
+    number = (F.array_position(F.lit(wide.names), F.col("feature")) - 1).cast("int")
+    from_columns = ones.withColumns({"indicator_no": number, "indicator_count": F.lit(len(wide.names))})
     monkeypatch.setattr(ordering, "MAX_WINDOW_ROWS", 10)
     assert_same_table(application_one_hot(spark, rough_data).toArrow(), from_columns.toArrow())
 
