@@ -2,15 +2,20 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+import csv
+from collections.abc import Iterator, Mapping, Sequence
+from itertools import islice
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from riskframe.functions.cells import narrowest_type, present
 from riskframe.functions.names import quoted
 from riskframe.functions.numeric import nan_to_null
+from riskframe.sources.csv_records import ends_inside_quotes, record_cells, records_of_lines
 from riskframe.sources.schemas import TableSchema
+from riskframe.storage import small_table
 
 # RFC 4180: a quote inside a quoted cell is doubled, and spaces belong to the value.
 CSV_DIALECT = {
@@ -21,7 +26,9 @@ CSV_DIALECT = {
 }
 # Fail on a file whose header differs, or on a row with the wrong number of cells.
 STRICT_CSV = {**CSV_DIALECT, "enforceSchema": False, "mode": "FAILFAST"}
-MAX_WHOLE_FILE_BYTES = 128 * 2**20
+
+_FILE = "_metadata.file_path"
+_INFINITY = r"(?i)\A[+-]?inf(?:inity)?\z"
 
 
 def read_csv(
@@ -31,16 +38,26 @@ def read_csv(
 
     Declared columns are found by name, and the types of all others are inferred from all their cells. Every
     spelling of "missing" becomes null. A number that cannot be read fails the job rather than getting lost.
-    ``num_rows`` keeps the first rows in file order.
+    LF and CRLF both end a record, quoted text stays as it is, and files of any size are split over tasks.
+
+    ``num_rows``, for trial runs, fetches the first rows in file order once and looks at no record after them.
     """
     schema = schema or TableSchema()
-    raw = spark.read.csv(path, multiLine=not _can_split(spark, path), **STRICT_CSV)
+    raw = spark.read.csv(path, **STRICT_CSV)
     schema.check((name.lower() for name in raw.columns), path)
-    cells = first_rows(raw, num_rows).toDF(*(name.lower() for name in raw.columns))
+    if num_rows is None:
+        cells = _all_cells(raw, path)
+    else:
+        cells = small_table(spark, islice(_records(spark, path, raw.columns, num_rows), num_rows), raw.schema)
+    cells = cells.toDF(*(name.lower() for name in raw.columns))
     inferred = _infer_types(cells, [name for name in cells.columns if name not in schema.types])
     return typed_cells(cells, schema.types | inferred, path)
 
 
+def text_schema(names: Sequence[str]) -> StructType:
+    return StructType([StructField(name, StringType()) for name in names])
+
+
 def typed_cells(cells: DataFrame, types: Mapping[str, str], source: str) -> DataFrame:
     """Give text columns their types, with null for missing cells and an error for unreadable ones."""
     return cells.select(*(_checked_cast(name, types[name], source).alias(name) for name in cells.columns))
@@ -79,19 +96,40 @@ def _first_files(scan: DataFrame, num_rows: int) -> DataFrame:
     return scan
 
 
-def _can_split(spark: SparkSession, path: str) -> bool:
-    """Whether to cut the files at line ends, which is safe only if no quoted cell spans lines.
+def _all_cells(by_line: DataFrame, path: str) -> DataFrame:
+    """Files with a record on each line stay with Spark's reader. Only the others have their lines put together."""
+    spark = by_line.sparkSession
+    unfinished = spark.read.text(path).where(ends_inside_quotes(F.col("value")))
+    files = [file for (file,) in unfinished.select(_FILE).distinct().collect()]
+    if not files:
+        return by_line
+    records = records_of_lines(spark.read.text(path, lineSep="\n").where(F.col(_FILE).isin(files)))
+    return by_line.where(~F.col(_FILE).isin(files)).union(record_cells(records, by_line.columns, path))
 
-    Files that fit one task are read whole. Larger ones are first searched for a line with an open quote.
-    """
-    sizes = spark.read.load(path, "binaryFile").select("length")
-    if sizes.where(F.col("length") > MAX_WHOLE_FILE_BYTES).isEmpty():
-        return False
-    return spark.read.text(path).where(F.regexp_count("value", F.lit('"')) % 2 == 1).isEmpty()
+
+def _records(spark: SparkSession, path: str, header: Sequence[str], expected: int) -> Iterator[list[str]]:
+    """The records of the files in name order, fetched only as far as they are asked for."""
+
+    def lines(file: str) -> Iterator[str]:
+        scan, done = spark.read.text(path, lineSep="\n").where(F.col(_FILE) == file).coalesce(1), 0
+        while fetched := scan.take(2 * done + expected + 1)[done:]:
+            yield from (f"{line}\n" for (line,) in fetched)
+            done += len(fetched)
+
+    for (file,) in sorted(spark.read.load(path, "binaryFile").select(_FILE).collect()):
+        records = filter(None, csv.reader(lines(file), strict=True))
+        if [name.lower() for name in next(records, header)] != [name.lower() for name in header]:
+            raise ValueError(f"{file}: CSV header does not conform to {list(header)}")
+        for cells in records:
+            if len(cells) == len(header):
+                yield cells
+            elif len(cells) > 1 or cells[0].strip():
+                raise ValueError(f"{file}: MALFORMED record: {cells}")
 
 
 def _infer_types(cells: DataFrame, columns: Sequence[str]) -> dict[str, str]:
-    types = [narrowest_type(present(F.col(quoted(name)))) for name in columns]
+    """An infinity, which ``write_csv`` can write, counts as a decimal number."""
+    types = [narrowest_type(F.regexp_replace(present(F.col(quoted(name))), _INFINITY, "0.0")) for name in columns]
     return dict(zip(columns, cells.agg(*types).first())) if columns else {}
 
 

@@ -7,13 +7,13 @@ import pytest
 from riskframe.functions.cells import MISSING_CELLS
 from riskframe.plans.ingest.branch_files import load_branch_files
 from riskframe.plans.ingest.loan_files import load_csv_files
-from riskframe.sources import csv_files
 from riskframe.sources.csv_files import read_csv, write_csv
 from riskframe.sources.csv_lines import head_records
 from riskframe.sources.predictions import read_predictions, write_predictions
 from riskframe.sources.schemas import TableSchema
 from riskframe.sources.tables import read_table
 from riskframe.storage import Folder, Scratch, small_table
+from riskframe.streaming.arrivals import Arrivals
 
 LINES = "file_name string, line_no bigint, line_text string"
 
@@ -69,19 +69,56 @@ def test_files_with_different_layouts_are_not_mixed_up(spark, tmp_path):
 
 
 @pytest.fixture
-def tiny_splits(spark, monkeypatch):
-    monkeypatch.setattr(csv_files, "MAX_WHOLE_FILE_BYTES", 500)
-    spark.conf.set("spark.sql.files.maxPartitionBytes", "500")
-    yield
-    spark.conf.unset("spark.sql.files.maxPartitionBytes")
+def tiny_splits(session_setting):
+    session_setting("spark.sql.files.maxPartitionBytes", "500")
 
 
-@pytest.mark.parametrize(("text", "is_split"), [("a,b", True), ("a\nb", False)])
-def test_a_large_file_is_split_unless_a_cell_spans_lines(spark, tmp_path, tiny_splits, text, is_split):
-    (tmp_path / "a.csv").write_text("N,T\n" + "".join(f'{n},"{text}"\n' for n in range(500)))
+@pytest.mark.parametrize("text", ["a,b", "a\nb", '\r\n""\n\n,'])
+def test_a_large_file_is_split_even_if_cells_span_lines(spark, tmp_path, tiny_splits, text):
+    (tmp_path / "a.csv").write_bytes(b"N,T\n" + "".join(f'{n},"{text}"\n' for n in range(500)).encode())
     table = read_csv(spark, str(tmp_path))
-    assert sorted(table.collect()) == [(n, text) for n in range(500)]
-    assert (table.rdd.getNumPartitions() > 1) == is_split
+    assert sorted(table.collect()) == [(n, text.replace('""', '"')) for n in range(500)]
+    assert table.rdd.getNumPartitions() > 1
+
+
+def test_line_ends_mean_the_same_to_every_reader(spark, tmp_path):
+    files = {
+        "lf": (b"ID,T\n1,a\n\n2,b", ["a", "b"]),
+        "crlf": (b'ID,T\r\n3,a\r\n4,"b"\r\n', ["a", "b"]),
+        "mixed": (b'ID,T\n5,a\r\n6,5" disk\n', ["a", '5" disk']),
+        "quoted crlf": (b'\xef\xbb\xbfID,T\r\n7,"a\r\nb"\r\n\r\n8,"c\r"\r\n9,d\r\n', ["a\r\nb", "c\r", "d"]),
+        "quoted mixed": (b'ID,T\n10,a\r\n11,5" disk\n12,"\n""\r\nID,T\n"', ["a", '5" disk', '\n"\r\nID,T\n']),
+    }
+    for name, (content, _) in files.items():
+        (tmp_path / f"{name}.csv").write_bytes(content)
+    expected = list(enumerate((text for _, texts in files.values() for text in texts), 1))
+    whole = read_csv(spark, str(tmp_path))
+    assert sorted(whole.collect()) == sorted(read_csv(spark, str(tmp_path), num_rows=99).collect()) == expected
+    for pattern, one_line_records, count in [("*.csv", False, 12), ("[lcm]*.csv", True, 6)]:
+        arriving = Arrivals(str(tmp_path / pattern), whole.schema, "csv", one_line_records=one_line_records)
+        streamed = []
+        writer = arriving.stream(spark).writeStream.foreachBatch(lambda batch, _: streamed.extend(batch.collect()))
+        arriving.start(writer, str(tmp_path / f"out-{count}")).awaitTermination()
+        assert sorted(streamed) == expected[:count]
+
+
+@pytest.mark.parametrize("content", [b'A,B\n1,"x\ny",3\n', b'A,B\n1,"never closed\n2,b\n'])
+def test_a_faulty_record_over_several_lines_is_not_repaired(spark, tmp_path, content):
+    # Faulty files, made up for the test.
+    (tmp_path / "a.csv").write_bytes(content)
+    with pytest.raises(Exception, match="MALFORMED"):
+        read_csv(spark, str(tmp_path)).collect()
+
+
+def test_an_undeclared_column_with_infinities_is_a_number(spark, tmp_path):
+    (tmp_path / "a.csv").write_text("X\n1\nInfinity\n-inf\n")
+    assert [row.x for row in read_csv(spark, str(tmp_path)).collect()] == [1, math.inf, -math.inf]
+
+
+def test_a_row_limit_does_not_look_at_later_records(spark, tmp_path):
+    # A faulty last record, made up for the test.
+    (tmp_path / "a.csv").write_text('N,T\n1,"a\n\n\nb"\n2\n')
+    assert read_csv(spark, str(tmp_path), num_rows=1).collect() == [(1, "a\n\n\nb")]
 
 
 def test_a_row_limit_keeps_the_first_rows_in_file_order(spark, tmp_path, tiny_splits):
