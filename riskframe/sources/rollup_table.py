@@ -1,17 +1,18 @@
 """A stored feature table that takes in new rows without being rebuilt.
 
-It is plain Parquet. Each delivery adds one layer with the delivery's partial roll-up and the new features of
-the keys it mentions; the whole table is rewritten only when ``MAX_LAYERS`` have piled up. A layer counts only
-once a new manifest lists it, so a merge that stops halfway leaves the last good table. Nothing is ever deleted:
-layers that the latest manifest no longer lists can be removed by whoever runs the storage.
+It is plain Parquet. Each delivery adds one layer with its partial roll-up, by key bucket, and the new features of
+the keys it mentions. A merge reads only the buckets that it touches, and rewrites a bucket only when ``MAX_LAYERS``
+have piled up in it. A layer counts only once a new manifest lists it, so a merge that stops halfway leaves the last
+good table. Nothing is ever deleted: ``superseded`` lists what whoever runs the storage can remove.
 """
 
 from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Callable, Sequence
-from dataclasses import asdict, dataclass
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import asdict, dataclass, field, replace
+from itertools import chain
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,28 +20,37 @@ from pyspark.sql import functions as F
 from riskframe.operators.combine import keep_matching
 from riskframe.operators.ordering import top_k
 from riskframe.operators.partial_rollup import PartialRollup
-from riskframe.storage import Folder, write_table
+from riskframe.sources.key_buckets import bucket_count, bucket_folders, read_folders, write_buckets
+from riskframe.storage import Folder
 
 MAX_LAYERS = 16
 
 
 @dataclass(frozen=True)
 class _Manifest:
-    """The layers from the oldest, the merged delivery numbers as runs of [first, last], and the pieces' columns."""
+    """What the table consists of and what has gone into it.
+
+    ``layers`` run from the oldest, ``pieces`` has each bucket's folders, and ``columns`` their columns.
+    ``deliveries`` are runs of [first, last]; the batches of a ``stream`` are numbered apart from them.
+    """
 
     version: int = 0
     layers: Sequence[str] = ()
-    deliveries: Sequence[Sequence[int]] = ()
+    buckets: int = 0
+    pieces: Mapping[str, Sequence[str]] = field(default_factory=dict)
     columns: Sequence[str] = ()
+    deliveries: Sequence[Sequence[int]] = ()
+    stream: str | None = None
+    last_batch: int = -1
 
     def has(self, delivery: int) -> bool:
         return any(first <= delivery <= last for first, last in self.deliveries)
 
-    def after(self, delivery: int, layers: Sequence[str], columns: Sequence[str]) -> _Manifest:
+    def with_delivery(self, delivery: int) -> _Manifest:
         runs = [[first, delivery if last == delivery - 1 else last] for first, last in self.deliveries]
         if all(last != delivery for _, last in runs):
             runs.append([delivery, delivery])
-        return _Manifest(self.version + 1, layers, runs, columns)
+        return replace(self, deliveries=runs)
 
 
 class RollupTable:
@@ -62,24 +72,27 @@ class RollupTable:
 
     def merge(self, pieces: DataFrame, delivery: int) -> bool:
         """Insert or update the keys in a delivery's ``pieces``; False if that delivery was merged before."""
-        manifest, columns = self._manifest(), sorted(f"{name} {kind}" for name, kind in pieces.dtypes)
-        if manifest.layers and manifest.columns != columns:
-            raise ValueError(f"{self.folder.path} was built for other statistics or types; rebuild it elsewhere")
+        manifest = self._manifest()
         if manifest.has(delivery):
             return False
-        layers, layer = manifest.layers, f"layer-{manifest.version + 1:010}-{uuid.uuid4().hex}"
-        earlier = [self.folder / f"{name}/pieces" for name in layers]
-        if len(layers) >= MAX_LAYERS:
-            # Now and then all layers are folded into one, which bounds the work of reads and merges.
-            pieces = self.rollup.merge(pieces.unionByName(self.spark.read.parquet(*earlier)))
-            layers, earlier = [], []
-        pieces = write_table(pieces.sortWithinPartitions(self.key), self.folder / f"{layer}/pieces")
-        if earlier:
-            stored = self.spark.read.schema(pieces.schema).parquet(*earlier)
-            pieces = pieces.unionByName(keep_matching(stored, pieces, self.key))
-        self.regroup(self.rollup.finish(pieces)).write.parquet(self.folder / f"{layer}/features")
-        manifest = manifest.after(delivery, [*layers, layer], columns)
-        self.folder.publish_text(f"manifest-{manifest.version:010}.json", json.dumps(asdict(manifest)))
+        self._add_layer(pieces, manifest.with_delivery(delivery))
+        return True
+
+    def merge_batch(self, pieces: DataFrame, stream: str, batch: int) -> bool:
+        """``merge`` for the one stream that feeds the table; False if it repeats its last batch after a failure.
+
+        Any other stream or batch number means that the stream's progress was lost or reset. Which of its rows the
+        table already holds is then unknown, so it is refused.
+        """
+        manifest = self._manifest()
+        if manifest.stream not in (None, stream) or batch - manifest.last_batch not in (0, 1):
+            raise ValueError(
+                f"{self.folder.path} has batches up to {manifest.last_batch} of stream {manifest.stream} and cannot "
+                f"take batch {batch} of stream {stream}; restore the stream's progress, or rebuild the table elsewhere"
+            )
+        if batch == manifest.last_batch:
+            return False
+        self._add_layer(pieces, replace(manifest, stream=stream, last_batch=batch))
         return True
 
     def read(self) -> DataFrame:
@@ -96,6 +109,43 @@ class RollupTable:
         newest = top_k(updates, 1, [self.key], [F.desc("_metadata.file_path")], "_age").drop("_age")
         return base.join(updates, self.key, "left_anti").unionByName(newest)
 
+    def superseded(self) -> list[str]:
+        """Paths of the layers and manifests that the table no longer needs. Ask while no merge is running."""
+        layers = set(self.folder.names("layer-*")) - set(self._manifest().layers)
+        return [self.folder / name for name in (*sorted(layers), *self.folder.names("manifest-*.json")[:-1])]
+
+    def _add_layer(self, pieces: DataFrame, manifest: _Manifest) -> None:
+        columns = sorted(f"{name} {kind}" for name, kind in pieces.dtypes)
+        if manifest.layers and (manifest.columns != columns or not manifest.buckets):
+            raise ValueError(f"{self.folder.path} has other statistics, types or no buckets; rebuild it elsewhere")
+        version, buckets = manifest.version + 1, manifest.buckets or bucket_count(self.spark)
+        layer = f"layer-{version:010}-{uuid.uuid4().hex}"
+
+        def write(rows: DataFrame, name: str) -> dict[str, list[str]]:
+            write_buckets(rows, self.key, buckets, self.folder / name)
+            return {bucket: [f"{name}/{own}"] for bucket, own in bucket_folders(self.spark, self.folder / name).items()}
+
+        def read(*folders: Sequence[str]) -> DataFrame:
+            return read_folders(self.folder, chain(*folders), pieces.schema)
+
+        new = write(pieces, f"{layer}/pieces")
+        touched = {bucket: [*manifest.pieces.get(bucket, ()), *own] for bucket, own in new.items()}
+        full = [folders for folders in touched.values() if len(folders) > MAX_LAYERS]
+        others = [folders for folders in touched.values() if len(folders) <= MAX_LAYERS]
+        changed = read(*(folders[-1:] for folders in others))
+        if earlier := [folders[:-1] for folders in others if folders[:-1]]:
+            changed = changed.unionByName(keep_matching(read(*earlier), changed, self.key))
+        if full:
+            # A full bucket is folded into one folder and gets all its features anew, which frees its older layers.
+            folded = write(self.rollup.merge(read(*full)), f"{layer}/folded")
+            changed, touched = changed.unionByName(read(*folded.values())), touched | folded
+        self.regroup(self.rollup.finish(changed)).write.parquet(self.folder / f"{layer}/features")
+
+        folders = {**manifest.pieces, **touched}
+        layers = sorted({layer, *(folder.partition("/")[0] for folder in chain(*folders.values()))})
+        manifest = replace(manifest, version=version, layers=layers, buckets=buckets, pieces=folders, columns=columns)
+        self.folder.publish_text(f"manifest-{version:010}.json", json.dumps(asdict(manifest)))
+
     def _manifest(self) -> _Manifest:
         name = self.folder.last_name("manifest-*.json")
         return _Manifest(**json.loads(self.folder.read_text(name))) if name else _Manifest()

@@ -16,7 +16,7 @@ from riskframe.plans.features.bureau import MONTH_STATISTICS
 from riskframe.plans.features.installments import PAYMENT_ROLLUP, with_payment_measures
 from riskframe.sources.rollup_table import RollupTable
 from riskframe.sources.schemas import APPLICANT, BUREAU_LOAN
-from riskframe.streaming.arrivals import Arrivals
+from riskframe.streaming.arrivals import Arrivals, stream_id
 
 ON_TIME = "on time"
 
@@ -45,7 +45,7 @@ def start_installment_features(spark: SparkSession, payments: Arrivals, output:
     table = stored_installment_features(spark, output)
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        table.merge(table.rollup.pieces(with_payment_measures(batch)), batch_id)
+        table.merge_batch(table.rollup.pieces(with_payment_measures(batch)), stream_id(spark, output), batch_id)
 
     return payments.start(payments.stream(spark).writeStream.foreachBatch(upsert), output)
 
@@ -61,6 +61,7 @@ def start_bureau_months(spark: SparkSession, reports: Arrivals, bureau: DataFram
         marked = batch.withColumn("is_on_time", F.col("month_status").eqNullSafe(ON_TIME).cast("int"))
         # Summarising before the join leaves one row per loan on both of its sides.
         loans = PartialRollup([BUREAU_LOAN], _PER_LOAN).pieces(marked)
-        table.merge(loans.join(bureau.select(BUREAU_LOAN, APPLICANT), BUREAU_LOAN), batch_id)
+        pieces = loans.join(bureau.select(BUREAU_LOAN, APPLICANT), BUREAU_LOAN)
+        table.merge_batch(pieces, stream_id(spark, output), batch_id)
 
     return reports.start(reports.stream(spark).writeStream.foreachBatch(upsert), output)

@@ -1,5 +1,6 @@
 import math
 import random
+import shutil
 
 import numpy as np
 import pandas as pd
@@ -7,10 +8,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from riskframe.operators.combine import attach, attach_packed, keep_matching, stack
-from riskframe.operators.encoding import one_hot_all
+from riskframe.operators.encoding import Vocabulary
 from riskframe.operators.features import FeatureTable
 from riskframe.operators.partial_rollup import PartialRollup
-from riskframe.operators.rollup import feature_statistics, rollup, row_count, statistics
+from riskframe.operators.rollup import rollup, rollup_with_categories, row_count, statistics
 from riskframe.sources import rollup_table
 from riskframe.sources.rollup_table import RollupTable
 from riskframe.storage import small_table
@@ -47,8 +48,7 @@ def test_statistics_of_small_groups(spark):
 def test_statistics_of_numbers_and_indicators_equal_those_of_pandas(rows):
     table = rows.where("id NOT IN (1, 91, 92)").selectExpr("id", "x", "get(array('a', 'B', 'b'), part) AS c")
     hows = ["min", "max", "mean", "sum", "var"]
-    encoded = one_hot_all(table)
-    result = rollup(encoded.frame, "id", statistics({"x": hows}) + feature_statistics(encoded.features, hows))
+    result = rollup_with_categories(table, "id", statistics({"x": hows}), Vocabulary.fit(table), hows=hows)
     actual = result.long().toPandas().pivot(index="id", columns="feature", values="feature_value")
 
     groups = pd.get_dummies(table.toPandas(), dummy_na=True, dtype=float).groupby("id")
@@ -100,6 +100,25 @@ def test_a_stored_table_equals_a_rebuild_after_every_delivery(spark, rows, tmp_p
         assert_same_table(table.read().toArrow(), rebuilt.frame.toArrow())
 
 
+def test_a_merge_for_one_key_reads_and_folds_only_its_bucket(spark, rows, tmp_path, monkeypatch):
+    monkeypatch.setattr(rollup_table, "MAX_LAYERS", 3)
+    table = RollupTable(spark, str(tmp_path), PartialRollup(["id"], [row_count("all")]))
+    one_row = table.rollup.pieces(rows.where("id = 93"))
+    table.merge(one_row, 0)
+    (own,) = (folder.name for folder in tmp_path.glob("*/pieces/bucket=*"))
+    table.merge(table.rollup.pieces(rows), 1)
+    others = [file for file in tmp_path.glob("*/pieces/*/*.parquet") if file.parent.name != own]
+    for file in others:
+        # Damage made up for the test: reading any other bucket would fail.
+        file.write_text("unreadable")
+    expected = dict(table.read().collect()) | {93: 4}
+    assert others and table.merge(one_row, 2) and table.merge(one_row, 3)
+    layers = [path for path in table.superseded() if "/layer-" in path]
+    for layer in layers:
+        shutil.rmtree(layer)
+    assert len(layers) == 2 and dict(table.read().collect()) == expected
+
+
 def test_a_merge_writes_only_the_keys_it_mentions(spark, rows, tmp_path):
     table = RollupTable(spark, str(tmp_path), PartialRollup(["id"], MERGEABLE))
     table.merge(table.rollup.pieces(rows), 1)
@@ -116,6 +135,15 @@ def test_deliveries_may_come_in_any_order(spark, rows, tmp_path):
     assert table.read().collect() == [(93, 3)]
 
 
+def test_a_stream_may_only_repeat_its_last_batch_or_bring_the_next(spark, rows, tmp_path):
+    table = RollupTable(spark, str(tmp_path), PartialRollup(["id"], [row_count("all")]))
+    pieces = table.rollup.pieces(rows.where("id = 93"))
+    assert [table.merge_batch(pieces, "one", batch) for batch in (0, 1, 1)] == [True, True, False]
+    for stream, batch in [("one", 0), ("one", 3), ("other", 1), ("other", 2)]:
+        with pytest.raises(ValueError, match="cannot take batch"):
+            table.merge_batch(pieces, stream, batch)
+
+
 def test_a_stored_table_refuses_other_statistics(spark, rows, tmp_path):
     table = RollupTable(spark, str(tmp_path), PartialRollup(["id"], [row_count("all")]))
     table.merge(table.rollup.pieces(rows), 1)
