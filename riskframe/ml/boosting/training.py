@@ -14,15 +14,17 @@ from pyspark.sql import DataFrame
 from riskframe.ml.boosting.growth import TreeGrower
 from riskframe.ml.boosting.histograms import Progress, Request
 from riskframe.ml.boosting.model import BoostedTreesModel
-from riskframe.ml.boosting.rows import BinnedRows, RowTable
+from riskframe.ml.boosting.rows import MAX_BINS, BinnedRows, RowTable
 from riskframe.ml.boosting.settings import TreeSettings
 from riskframe.ml.boosting.trees import Tree
 from riskframe.operators.metrics import PROBABILITY_CLIP
 
 log = logging.getLogger(__name__)
 
-# Margins are stored after this many trees. Until then each pass applies the newer trees afresh.
+# Margins are cached after this many trees. Until then each pass applies the newer trees afresh.
 STRETCH_TREES = 10
+# They are written to the shared folder after this many, which is the most that a lost executor has to apply again.
+CHECKPOINT_SETTING, DEFAULT_CHECKPOINT_TREES = "spark.riskframe.checkpointTrees", 250
 
 
 class Booster:
@@ -35,12 +37,13 @@ class Booster:
         self.trees: list[Tree] = []
         self.is_stopped = False
         self._widths = np.array([len(thresholds) + 1 for thresholds in rows.thresholds])
-        self._slot = self._stored_trees = 0
+        # The slot and the tree count of this model's margins, in the cached and in the stored rows.
+        self._cached = self._stored = (0, 0)
         self._start_tree()
 
-    def progress(self) -> Progress:
-        newer_trees = self.trees[self._stored_trees :]
-        return Progress(self._slot, self.base_score, newer_trees, self.settings.loss, self.held_out)
+    def progress(self, since_stored: bool = False) -> Progress:
+        slot, done = self._stored if since_stored else self._cached
+        return Progress(slot, self.base_score, self.trees[done:], self.settings.loss, self.held_out)
 
     def request(self) -> Request:
         grower, subsample = self._grower, self.settings.subsample
@@ -52,8 +55,9 @@ class Booster:
             self.trees.append(self._grower.tree())
             self._start_tree()
 
-    def margins_stored(self, slot: int) -> None:
-        self._slot, self._stored_trees = slot, len(self.trees)
+    def margins_kept(self, slot: int, is_stored: bool) -> None:
+        self._cached = (slot, len(self.trees))
+        self._stored = self._cached if is_stored else self._stored
 
     def model(self, trees: int | None = None) -> BoostedTreesModel:
         """The model of the first ``trees`` trees, with bin numbers turned back into feature values."""
@@ -80,26 +84,30 @@ def boost(rows: BinnedRows, boosters: Sequence[Booster], max_trees: int) -> Iter
     """
     if max_trees < 1:
         raise ValueError(f"a model needs at least one tree, not {max_trees}")
-    table = rows.table
+    interval = int(rows.spark.conf.get(CHECKPOINT_SETTING, str(DEFAULT_CHECKPOINT_TREES)))
+    table = stored = rows.table
     try:
         for done in range(0, max_trees, STRETCH_TREES):
             active = [booster for booster in boosters if not booster.is_stopped]
             if not active:
                 return
             if done:
-                table, older = table.with_margins([booster.progress() for booster in active]), table
+                # Every cached table comes straight from the stored one, so lineage never grows.
+                older, is_due = {table, stored}, done % interval < STRETCH_TREES
+                table = stored.with_margins([booster.progress(since_stored=True) for booster in active], is_due)
+                stored = table if is_due else stored
                 for slot, booster in enumerate(active):
-                    booster.margins_stored(slot)
-                if older is not rows.table:
-                    older.close()
+                    booster.margins_kept(slot, is_due)
+                for unused in older - {stored, rows.table}:
+                    unused.close()
             goal = min(done + STRETCH_TREES, max_trees)
             while growing := [booster for booster in active if len(booster.trees) < goal]:
                 for booster, histograms in zip(growing, table.histograms([b.request() for b in growing])):
                     booster.absorb(histograms)
             yield table
     finally:
-        if table is not rows.table:
-            table.close()
+        for unused in {table, stored} - {rows.table}:
+            unused.close()
 
 
 def fit_seeds(
@@ -115,13 +123,14 @@ def fit_seeds(
 class BoostedTrees(Estimator):
     """Fit a fixed number of trees to the labelled rows of a packed table. ``key`` must be unique.
 
+    Each feature is cut into at most ``max_bins`` bins; fewer train faster and split more coarsely.
     Binning reads the table four times, so store or cache one that is costly to compute.
     """
 
-    def __init__(self, settings: TreeSettings, trees: int, key: str, label: str):
+    def __init__(self, settings: TreeSettings, trees: int, key: str, label: str, max_bins: int = MAX_BINS):
         super().__init__()
-        self.settings, self.trees, self.key, self.label = settings, trees, key, label
+        self.settings, self.trees, self.key, self.label, self.max_bins = settings, trees, key, label, max_bins
 
     def _fit(self, dataset: DataFrame) -> BoostedTreesModel:
-        with BinnedRows(dataset, self.key, self.label) as rows:
+        with BinnedRows(dataset, self.key, self.label, max_bins=self.max_bins) as rows:
             return fit_seeds(rows, self.settings, [self.settings.seed], self.trees)[0]

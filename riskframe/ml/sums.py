@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterable, Iterator, Mapping
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -12,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, IntegerType, StringType, StructField, StructType
 
 FAN_IN = 32
-MAX_COLLECTED_BYTES = 128 * 2**20
+MAX_COLLECTED_BYTES = 256 * 2**20
 
 PARTIAL_SCHEMA = StructType(
     [
@@ -20,25 +21,51 @@ PARTIAL_SCHEMA = StructType(
         StructField("source", IntegerType()),
         StructField("dtype", StringType()),
         StructField("values", BinaryType()),
+        StructField("places", BinaryType()),
+        StructField("width", IntegerType()),
     ]
 )
 
 
-def partial_sums(source: int, arrays: Mapping[int, np.ndarray]) -> pa.RecordBatch:
+class Sparse(NamedTuple):
+    """A matrix of ``width`` columns, of which only those at ``places`` are not zero; these are ``values``."""
+
+    values: np.ndarray
+    places: np.ndarray
+    width: int
+
+    @classmethod
+    def of(cls, matrix: np.ndarray) -> Sparse:
+        places = np.flatnonzero(matrix.any(axis=0))
+        return cls(matrix.take(places, axis=1), places, matrix.shape[1])
+
+    def added_to(self, total: np.ndarray | None) -> np.ndarray:
+        """``total`` with this matrix added in place; None stands for zeros."""
+        total = np.zeros((len(self.values), self.width), np.int64) if total is None else total
+        for row, values in zip(total, self.values):
+            np.add.at(row, self.places, values)
+        return total
+
+
+def partial_sums(source: int, arrays: Mapping[int, np.ndarray | Sparse]) -> pa.RecordBatch:
     """One task's integer arrays as rows of ``PARTIAL_SCHEMA``, in 32 bits where they fit."""
-    packed = [a.astype(np.int32) if np.abs(a).max(initial=0) < 2**31 else a for a in arrays.values()]
+    sparse = [array if isinstance(array, Sparse) else None for array in arrays.values()]
+    values = (own.values if own else array for own, array in zip(sparse, arrays.values()))
+    packed = [a.astype(np.int32) if -(2**31) <= a.min(initial=0) <= a.max(initial=0) < 2**31 else a for a in values]
     return pa.record_batch(
         {
             "part": pa.array(list(arrays), pa.int32()),
             "source": pa.array([source] * len(packed), pa.int32()),
             "dtype": pa.array([array.dtype.str for array in packed], pa.string()),
             "values": pa.array([array.tobytes() for array in packed], pa.binary()),
+            "places": pa.array([own and own.places.astype(np.int32).tobytes() for own in sparse], pa.binary()),
+            "width": pa.array([own and own.width for own in sparse], pa.int32()),
         }
     )
 
 
 def total_sums(partials: DataFrame, sources: int, values_per_source: int) -> dict[int, np.ndarray]:
-    """Add up the arrays of each ``part`` over ``sources`` tasks.
+    """Add up the arrays of each ``part`` over ``sources`` tasks. A part that no task sends is absent.
 
     As long as they are too much to collect, they are added on the executors, at most ``FAN_IN`` at a time.
     The arrays hold integers, so the totals do not depend on the order or grouping of the additions.
@@ -57,9 +84,14 @@ def total_sums(partials: DataFrame, sources: int, values_per_source: int) -> dic
 def _add(batches: Iterable[pa.RecordBatch]) -> dict[int, np.ndarray]:
     totals: dict[int, np.ndarray] = {}
     for batch in batches:
-        for part, dtype, values in zip(batch["part"].to_pylist(), batch["dtype"].to_pylist(), batch["values"]):
+        described = zip(*(batch[name].to_pylist() for name in ("part", "dtype", "places", "width")))
+        for (part, dtype, places, width), values in zip(described, batch["values"]):
             array = np.frombuffer(values.as_buffer(), dtype)
-            if part in totals:
+            if width:
+                places = np.frombuffer(places, np.int32).astype(np.intp)
+                sparse = Sparse(array.reshape(-1, len(places)).astype(np.int64), places, width)
+                totals[part] = sparse.added_to(totals.get(part))
+            elif part in totals:
                 totals[part] += array
             else:
                 totals[part] = array.astype(np.int64)
