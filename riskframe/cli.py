@@ -9,6 +9,7 @@ from dataclasses import replace
 
 from pyspark.sql import SparkSession
 
+from riskframe.ml.boosting.rows import MAX_BINS
 from riskframe.ml.neural import NetworkSettings
 from riskframe.operators.folds import Folds
 from riskframe.plans import presets
@@ -19,6 +20,7 @@ from riskframe.plans.modelling import boosted, neural, searches
 from riskframe.session import build_session
 from riskframe.sources.schemas import SCHEMAS
 from riskframe.storage import write_table
+from riskframe.tuning.search import TRIALS_AT_ONCE
 
 _AUDITS = (
     columns.missing_value_profile,
@@ -64,26 +66,27 @@ def _features(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _ensemble(spark: SparkSession, args: argparse.Namespace) -> None:
     """Score unlabelled applicants with a five-seed boosted-tree ensemble."""
-    options = _options(args)
-    boosted.run_ensemble(spark, args.input, args.output, args.trees, options=options, single_file=args.single_file)
+    choices = {"options": _options(args), "single_file": args.single_file, "max_bins": args.max_bins}
+    boosted.run_ensemble(spark, args.input, args.output, args.trees, **choices)
 
 
 def _cross_validate(spark: SparkSession, args: argparse.Namespace) -> None:
     """Cross-validate boosted trees, writing held-out scores and feature importances."""
-    folds = Folds(stratified=not args.plain_folds)
-    boosted.run_cross_validation(spark, args.input, args.output, args.trees, options=_options(args), folds=folds)
+    choices = {"options": _options(args), "folds": Folds(stratified=not args.plain_folds), "max_bins": args.max_bins}
+    boosted.run_cross_validation(spark, args.input, args.output, args.trees, **choices)
 
 
 def _network(spark: SparkSession, args: argparse.Namespace) -> None:
     """Score unlabelled applicants with a neural network."""
-    settings = NetworkSettings(epochs=args.epochs)
+    settings = NetworkSettings(epochs=args.epochs, shards=args.shards, steps_per_wave=args.steps_per_wave)
     neural.run_network(spark, args.input, args.output, settings, _options(args), args.single_file)
 
 
 def _search(spark: SparkSession, args: argparse.Namespace) -> None:
     """Tune the tree settings. Started again with the same output folder, it goes on where it stopped."""
     run, scoring = _SEARCHES[args.method]
-    scoring = replace(scoring, max_rounds=args.trees, options=_options(args))
+    choices = {"options": _options(args), "max_bins": args.max_bins, "trials_at_once": args.trials_at_once}
+    scoring = replace(scoring, max_rounds=args.trees, **choices)
     ranked = run(spark, args.input, args.trials, scoring=scoring, store=f"{args.output}/store")
     write_table(ranked, f"{args.output}/trials")
 
@@ -119,10 +122,17 @@ def _parser() -> argparse.ArgumentParser:
         command.add_argument("--single-file", action="store_true", help="write one prediction file")
     for command in (validate, search):
         command.add_argument("--trees", type=int, default=presets.MAX_ROUNDS, help="most trees per model")
+    for command in (ensemble, validate, search):
+        command.add_argument("--max-bins", type=int, default=MAX_BINS, help="most bins per feature, from 2 to 255")
     load.add_argument("--lenient", action="store_true", help="require only the columns that a rule names")
     ensemble.add_argument("--trees", type=int, default=presets.ENSEMBLE_ROUNDS, help="trees per model")
     validate.add_argument("--plain-folds", action="store_true", help="do not stratify the folds")
     network.add_argument("--epochs", type=int, default=NetworkSettings().epochs)
+    network.add_argument("--shards", type=int, default=NetworkSettings().shards, help="tasks that train side by side")
+    network.add_argument(
+        "--steps-per-wave", type=int, default=NetworkSettings().steps_per_wave, help="batches between two averagings"
+    )
+    search.add_argument("--trials-at-once", type=int, default=TRIALS_AT_ONCE, help="trials that share their passes")
     search.add_argument("--method", choices=_SEARCHES, default="tpe")
     search.add_argument("--trials", type=int, default=5, help="for gp, the guided trials after two random ones")
     return parser

@@ -22,6 +22,9 @@ CROSS_VALIDATION_TREES = TreeSettings(
     min_data_in_leaf=20,
 )
 
+# The size of the model on the raw application, about where cross-validation of those settings peaks.
+APPLICATION_ROUNDS = 200
+
 # Tuned settings, seeds and size of the scoring ensemble.
 ENSEMBLE_TREES = TreeSettings(
     learning_rate=0.01,
@@ -79,8 +82,3 @@ GAUSSIAN_PROCESS_SPACE = {
     "min_data_in_leaf": Range(5, 500),
 }
 GAUSSIAN_PROCESS_TREES = TreeSettings(max_depth=8)
-
-# The jobs that take only a folder give a quick first look, and stop at these tree counts.
-# The ``run_*`` entry points and the command line use the full counts above.
-SHORT_RUN_ROUNDS = 10
-SHORT_SEARCH_ROUNDS = 5

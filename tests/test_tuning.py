@@ -109,6 +109,12 @@ def test_a_stopped_search_resumes_to_the_same_result(spark, tmp_path, strategy):
     assert [(t.parameters, t.auc_score) for t in resumed] == [(t.parameters, t.auc_score) for t in uninterrupted]
 
 
+def test_no_more_trials_run_together_than_are_asked_for(spark):
+    sizes, recorder = [], Recorder()
+    run_search(spark, GridSearch(GRID), lambda sets: sizes.append(len(sets)) or recorder(sets), 5, trials_at_once=2)
+    assert sizes == [2, 2, 1]
+
+
 def test_a_store_refuses_other_settings(spark, tmp_path):
     TrialStore(spark, str(tmp_path), {"space": GRID, "patience": 100})
     with pytest.raises(ValueError, match="patience"):
