@@ -44,7 +44,7 @@ class Vocabulary:
         limit = int(df.sparkSession.conf.get(WIDTH_SETTING, str(DEFAULT_MAX_WIDTH)))
         found = _category_cells(df, columns).distinct().limit(limit + 1).collect() if columns else []
         if len(found) > limit:
-            raise ValueError(f"{list(columns)} hold over {limit} values; drop any that are ids, or raise {WIDTH_SETTING}")
+            raise ValueError(f"{list(columns)} hold over {limit} values; drop any ids, or raise {WIDTH_SETTING}")
         values = {column: [] for column in columns}
         for column, category, number in found:
             values[column].append(category if number is None else number)
