@@ -18,7 +18,8 @@ ITEMS = [
 DOCS = [
     *enumerate(ODD_TEXTS),
     *((100 + number, prose(100 + number, number, vocabulary=4)) for number in range(80)),
-    *[(None, "so STRAßE_É ends"), (7, "straße é"), (8, "Lonely."), (8, "Lonely."), (9, "no id"), (9, "here no-id-here")],
+    *[(None, "so STRAßE_É ends"), (7, "straße é"), (8, "Lonely."), (8, "Lonely.")],
+    *[(9, "no id"), (9, "here no-id-here")],
 ]
 
 

@@ -58,7 +58,7 @@ def test_the_join_equals_a_comparison_of_all_pairs(spark, monkeypatch, width, pe
 
 def test_one_of_a_large_group_stays_without_its_pairs_being_verified(spark, monkeypatch):
     verified, verify = [], JaccardJoin._verified
-    monkeypatch.setattr(JaccardJoin, "_verified", lambda self, pairs: verified.extend(pairs.collect()) or verify(self, pairs))
+    monkeypatch.setattr(JaccardJoin, "_verified", lambda join, df: verified.extend(df.collect()) or verify(join, df))
     rows = [(number, edited(prose("base", 200), number, 1)) for number in range(1, 1500)]
     others = [(2000, prose("other", 50)), (2001, None), (2002, None)]
     docs = table(spark, [rows[0], *rows, *others])

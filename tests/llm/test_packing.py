@@ -18,7 +18,7 @@ def segments_of(sequences, packing):
         used, edges = row["n_tokens"], list(pairwise(row["cu_seqlens"]))
         padding = packing.sequence_length - used
         assert row["input_ids"][used:] == [packing.pad_id] * padding
-        assert row["position_ids"] == [place for first, after in edges for place in range(after - first)] + [0] * padding
+        assert row["position_ids"] == [at for first, after in edges for at in range(after - first)] + [0] * padding
         for (first, after), doc_id, offset in zip(edges, row["doc_ids"], row["doc_offsets"], strict=True):
             yield doc_id, offset, tuple(row["input_ids"][first:after])
 

@@ -14,7 +14,8 @@ ROWS = [
     *((200 + number, f"{prose(number, 8)}\n{PASSAGE}  {prose(-number, 5)}") for number in range(150)),
     *((400 + number, edited(prose("base", 80), number, 2)) for number in range(10)),
     *[(500, prose("own", 20) * 3), (501, prose("twin", 20)), (501, prose("twin", 20)), (501, prose("twin", 30))],
-    *[(None, PASSAGE), (None, prose("nameless", 20)), (None, prose("nameless", 25)), (-1, "la " * 30), (9, "la " * 9000)],
+    *[(None, PASSAGE), (None, prose("nameless", 20)), (None, prose("nameless", 25))],
+    *[(-1, "la " * 30), (9, "la " * 9000)],
 ]
 
 
@@ -52,4 +53,5 @@ def test_colliding_hashes_remove_nothing_more(spark, monkeypatch):
 def test_the_rest_keeps_its_layout(spark):
     docs = table(spark, [(1, "a b c"), (2, " Title\n\na  b\tc\nThe  end\n"), (3, None)])
     rows = remove_repeated_passages(docs, window=3).orderBy("doc_id").collect()
-    assert [(row.text, row.removed_spans) for row in rows] == [("a b c", []), (" Title\n\nThe  end\n", [(1, 4)]), (None, [])]
+    found = [(row.text, row.removed_spans) for row in rows]
+    assert found == [("a b c", []), (" Title\n\nThe  end\n", [(1, 4)]), (None, [])]

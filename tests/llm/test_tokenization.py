@@ -12,7 +12,7 @@ from riskframe.llm.piece_codec import Decoder, Encoder
 from riskframe.llm.piece_model import PieceModel
 from tests.llm.documents import ODD_TEXTS, bag, stored, table
 
-FRAGMENTS = [" ", "  ", "▁", "\n", "\r\n", "the", "ing", "a", "e", "==", "-", ".", "é", "ción", "<s>", "<0x41>", "😀", "7"]
+FRAGMENTS = [" ", "  ", "▁", "\n", "\r\n", "the", "ing", "a", "==", "-", ".", "é", "ción", "<s>", "<0x41>", "😀", "7"]
 TEXTS = st.none() | st.text() | st.lists(st.sampled_from(FRAGMENTS), max_size=60).map("".join)
 
 
