@@ -77,6 +77,7 @@ class Buckets:
         def deliver(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for address, arrived in self._opened(batches):
                 yield from function(address, (records.drop_columns("route") for records in arrived))
+            pa.default_memory_pool().release_unused()
 
         for _ in range(self._hops - 1):
             parcels = self._shuffled(parcels).mapInArrow(relay, PARCELS)

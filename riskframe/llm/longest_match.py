@@ -22,7 +22,7 @@ class LongestMatches:
         self._symbols = np.zeros(256, np.int16)
         self._symbols[used] = np.arange(1, len(used) + 1)
         self._reach = len(endings[-1])
-        self._moves = np.zeros((len(states), len(used) + 1), np.int32)
+        self._moves = np.zeros((len(states), len(used) + 1), np.min_scalar_type(len(states)))
         self._matches = np.full(len(states), NO_MATCH, np.int32)
         failures = np.zeros(len(states), np.int32)
         for depth, level in groupby(endings, len):

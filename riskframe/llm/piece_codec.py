@@ -19,7 +19,7 @@ from riskframe.llm.arrays import bounds_of, concatenated, from_bytes, list_bound
 from riskframe.llm.longest_match import NO_MATCH, LongestMatches
 from riskframe.llm.piece_model import BYTE, CONTROL, NORMAL, SPACE_MARK, UNKNOWN, PieceModel
 
-_REMEMBERED_PAIRS = 1 << 22
+_REMEMBERED_PAIRS = 1 << 21
 _NO_MERGE = float("-inf")
 
 

@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 from riskframe.functions.names import column_names
 from riskframe.llm.arrays import BLOCK_BYTES, text_slices
 
+_BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 4 << 20
+
 
 class Shared:
     """A value that each Python worker builds once, from a broadcast recipe, and keeps for all its tasks."""
@@ -29,6 +31,15 @@ class Shared:
         return slot["value"]
 
 
+def use_small_batches(spark: SparkSession) -> None:
+    """Have Spark send a few blocks at a time, unless the session says otherwise.
+
+    A batch is copied several times on its way to Python, and both sides keep the memory of their largest one.
+    """
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, _BATCH_BYTES)
+
+
 def text_function(function: Callable[[pa.Array], pa.Array], result_type: str) -> Callable[[Column], Column]:
     """A column function that applies ``function`` to blocks of whole texts."""
 
@@ -36,7 +47,9 @@ def text_function(function: Callable[[pa.Array], pa.Array], result_type: str) ->
         for texts in batches:
             for rows in text_slices(texts):
                 yield function(texts[rows])
+        pa.default_memory_pool().release_unused()
 
+    use_small_batches(SparkSession.active())
     return F.arrow_udf(apply, result_type)
 
 
@@ -49,7 +62,9 @@ def map_blocks(
         for batch in batches:
             for rows in text_slices(batch["text"], block_bytes):
                 yield function(batch[rows])
+        pa.default_memory_pool().release_unused()
 
+    use_small_batches(df.sparkSession)
     return df.mapInArrow(apply, schema)
 
 
