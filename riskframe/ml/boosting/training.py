@@ -124,7 +124,7 @@ class BoostedTrees(Estimator):
     """Fit a fixed number of trees to the labelled rows of a packed table. ``key`` must be unique.
 
     Each feature is cut into at most ``max_bins`` bins; fewer train faster and split more coarsely.
-    Binning reads the table four times, so store or cache one that is costly to compute.
+    Binning reads the table five times, so store or cache one that is costly to compute.
     """
 
     def __init__(self, settings: TreeSettings, trees: int, key: str, label: str, max_bins: int = MAX_BINS):

@@ -18,7 +18,7 @@ from riskframe.functions.names import constant_array
 from riskframe.functions.numeric import FLOAT_MAX, clamp, magnitude_cell
 from riskframe.operators.features import VECTOR, vector_cells, vector_names
 from riskframe.operators.ordering import MAX_WINDOW_ROWS, with_running
-from riskframe.storage import materialize, small_table
+from riskframe.storage import materialize, scratch_scope, small_table
 
 _EVEN_CELLS = 1024
 _CELLS_PER_SUMMARY = 2**23
@@ -57,41 +57,50 @@ def approx_medians(vectors: DataFrame, rank_error: float = 0.001) -> DataFrame:
     return small_table(vectors.sparkSession, rows, "feature string, value_count bigint, approx_median double")
 
 
+@scratch_scope()
 def bin_edges(vectors: DataFrame, max_bins: int) -> list[list[float]]:
     """For each feature, the ascending edges of at most ``max_bins`` bins with about equally many values.
 
+    A feature with no more values than bins gets a bin for each. Otherwise a bin holds, besides its most frequent
+    value, at most twice its even share. An edge lies midway between two neighbouring values.
+
     All rows are counted, on a grid that is the finer of a logarithmic and an even one, so the edges do not
-    depend on row order or partitioning. Values are first rounded to 32 bits, which hides the noise in the
-    last digits of sums. An edge lies midway between two neighbouring values.
+    depend on row order or partitioning. Only cells too coarse for those two rules are counted again, by value.
+    Values are first rounded to 32 bits, which hides the noise in the last digits of sums.
     """
     rounded = clamp(F.col("value"), -FLOAT_MAX, FLOAT_MAX).cast("float").cast("double")
-    values = _present_values(vectors).withColumn("value", rounded)
-    ranges = values.groupBy("position").agg(F.min("value").alias("least"), F.max("value").alias("greatest"))
-    even_cell = F.width_bucket("value", "least", "greatest", _EVEN_CELLS)
-    cells = (
-        values.join(F.broadcast(ranges.where("least < greatest")), "position")  # one row per feature
-        .groupBy("position", (magnitude_cell(F.col("value")) + even_cell).alias("cell"))
-        .agg(F.count("*").alias("rows"), F.min("value").alias("low"), F.max("value").alias("high"))
-    )
-    feature = Window.partitionBy("position")
-    ascending = feature.orderBy("cell")
+    values, width = _present_values(vectors).withColumn("value", rounded), len(vector_names(vectors))
+    ranges = values.groupBy("position").agg(F.array(F.min("value"), F.max("value")))
+    limits = constant_array(map(dict(ranges.collect()).get, range(width)), "array<double>")[F.col("position")]
+    even_cell = F.width_bucket("value", limits[0], limits[1], _EVEN_CELLS)
+    values = values.withColumn("cell", magnitude_cell(F.col("value")) + F.zeroifnull(even_cell))
+    extent = F.count("*").alias("rows"), F.min("value").alias("low"), F.max("value").alias("high")
+    cells = _with_cell_ranks(values.groupBy("position", "cell").agg(*extent))
+    has_few_cells = F.count("*").over(Window.partitionBy("position")) <= max_bins
+    is_coarse = (F.col("low") < F.col("high")) & (has_few_cells | (F.col("rows") * max_bins > F.col("total")))
+    cells = materialize(cells.withColumn("is_coarse", is_coarse), "cells")
+    parts = cells.where("NOT is_coarse").drop("is_coarse").unionByName(_by_value(values, cells.where("is_coarse")))
+
+    sizes = F.broadcast(parts.groupBy("position").count())  # one row per feature
     quantile_bin = F.floor((F.col("running") - F.col("rows") / 2) * max_bins / F.col("total"))
-    has_few_cells = F.count("*").over(feature) <= max_bins
-    edges = (
-        _with_cell_ranks(cells)
-        .withColumn("bin", F.when(has_few_cells, F.col("cell")).otherwise(quantile_bin))
-        .select(
-            "position",
-            F.when(
-                F.lead("bin").over(ascending) > F.col("bin"),
-                (F.col("high") + F.lead("low").over(ascending)) / 2,
-            ).alias("edge"),
-        )
+    bins = (
+        parts.join(sizes, "position")
+        .groupBy("position", F.when(F.col("count") <= max_bins, F.col("running")).otherwise(quantile_bin))
+        .agg(F.min("low").alias("low"), F.max("high").alias("high"))
         .groupBy("position")
-        .agg(F.sort_array(F.collect_list("edge")))
+        .agg(F.sort_array(F.collect_list("low")), F.sort_array(F.collect_list("high")))
     )
-    found = dict(edges.collect())
-    return [found.get(position, []) for position in range(len(vector_names(vectors)))]
+    found = {position: np.add(lows[1:], highs[:-1]) / 2 for position, lows, highs in bins.collect()}
+    return [found[position].tolist() if position in found else [] for position in range(width)]
+
+
+def _by_value(values: DataFrame, cells: DataFrame) -> DataFrame:
+    """Ranked cells split into a row per value. They are at most one per bin, and the grid bounds their values."""
+    starts = F.broadcast(cells.selectExpr("position", "cell", "running - rows AS before", "total"))
+    counts = values.join(starts, ["position", "cell"]).groupBy(*starts.columns, "value").agg(F.count("*").alias("rows"))
+    running = F.col("before") + F.sum("rows").over(Window.partitionBy("position", "cell").orderBy("value"))
+    parts = counts.withColumns({"low": F.col("value"), "high": F.col("value"), "running": running})
+    return materialize(parts.drop("before", "value"), "values")
 
 
 def _present_values(vectors: DataFrame) -> DataFrame:

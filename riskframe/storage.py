@@ -43,6 +43,12 @@ class Folder:
         matches = self._matches(pattern)
         return matches[len(matches) - 1].getPath().getName() if matches else None
 
+    def require_empty(self) -> Folder:
+        """This folder, for a job that must not replace earlier results."""
+        if self.last_name("*"):
+            raise FileExistsError(f"{self.path} is not empty")
+        return self
+
     def read_text(self, name: str) -> str:
         stream = self._files.open(self._hadoop_path(self / name))
         try:

@@ -70,6 +70,15 @@ def test_bins_hold_about_equally_many_values_however_the_rows_are_divided(spark)
         assert np.bincount(np.searchsorted(own, column)) == pytest.approx([500] * 16, abs=30)
 
 
+def test_bins_part_values_that_crowd_beside_an_outlier(spark):
+    many = np.append(1000 + np.arange(3999) / 4096, 1e9)
+    few = np.append(1000 + np.arange(3999) % 3 / 8, 1e9)
+    edges = bin_edges(packed_table(spark, np.column_stack([many, few, np.full(4000, np.nan)])), 16)
+    assert np.bincount(np.searchsorted(edges[0], many)).tolist() == [250] * 16
+    assert np.bincount(np.searchsorted(edges[1], few)).tolist() == [1333, 1333, 1333, 1]
+    assert edges[2] == []
+
+
 def test_filling_and_scaling_use_only_the_fitted_rows_and_survive_saving(spark, tmp_path):
     schema = "id int, empty double, x double, constant int"
     train = small_table(spark, [(n, None, x, 4) for n, x in enumerate([1, 2, 3, 10, None, np.inf])], schema)
