@@ -10,6 +10,7 @@ from typing import TypeVar
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+K = TypeVar("K")
 T = TypeVar("T")
 
 # These only affect speed: every job gives the same rows on a session with Spark's defaults.
@@ -31,7 +32,7 @@ def build_session(
     return (builder.master(master) if master else builder).getOrCreate()
 
 
-def concurrently(spark: SparkSession, jobs: Mapping[str, Callable[[], T]]) -> dict[str, T]:
+def concurrently(spark: SparkSession, jobs: Mapping[K, Callable[[], T]]) -> dict[K, T]:
     """Run independent Spark jobs at the same time and return their results by name.
 
     The jobs inherit the caller's scratch scope, job group and tags, so cancelling the caller cancels them too.
