@@ -15,10 +15,12 @@ from riskframe.operators.folds import Folds
 from riskframe.plans import presets
 from riskframe.plans.audits import columns, keys
 from riskframe.plans.features.matrix import MatrixOptions, write_matrix
+from riskframe.plans.features.matrix_store import MatrixStore
 from riskframe.plans.ingest.loan_files import FULL_SCHEMAS, load_csv_files
-from riskframe.plans.modelling import boosted, neural, searches
+from riskframe.plans.modelling import boosted, neural, searches, tuned
 from riskframe.session import build_session
-from riskframe.sources.schemas import SCHEMAS
+from riskframe.sources.schemas import LOAN_TABLES, SCHEMAS
+from riskframe.sources.tables import read_tables
 from riskframe.storage import write_table
 from riskframe.tuning.search import TRIALS_AT_ONCE
 
@@ -78,8 +80,31 @@ def _cross_validate(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _network(spark: SparkSession, args: argparse.Namespace) -> None:
     """Score unlabelled applicants with a neural network."""
-    settings = NetworkSettings(epochs=args.epochs, shards=args.shards, steps_per_wave=args.steps_per_wave)
-    neural.run_network(spark, args.input, args.output, settings, _options(args), args.single_file)
+    neural.run_network(spark, args.input, args.output, _network_settings(args), _options(args), args.single_file)
+
+
+def _validate_network(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Cross-validate the neural network, writing held-out scores and each epoch's fit to an empty folder."""
+    neural.run_network_validation(spark, args.input, args.output, _network_settings(args), _options(args))
+
+
+def _bins(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Write the binned training rows and a report of the bins to an empty folder."""
+    scoring = searches.Scoring(options=_options(args), max_bins=args.max_bins)
+    searches.run_binning(spark, args.input, args.output, scoring)
+
+
+def _tune(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Search the tree settings and score unlabelled applicants with the best, writing to an empty folder."""
+    choices = {"max_rounds": args.trees, "options": _options(args), "max_bins": args.max_bins}
+    scoring = replace(searches.GAUSSIAN_PROCESS_SCORING, **choices)
+    tuned.run_tuned_ensemble(spark, args.input, args.output, args.trials, scoring, args.single_file)
+
+
+def _refresh(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Merge a delivery into the feature matrix that is stored in the output folder."""
+    if not MatrixStore(spark, args.output).merge(read_tables(spark, args.input, args.tables), args.delivery):
+        logging.getLogger(__name__).info("delivery %s was merged before", args.delivery)
 
 
 def _search(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -95,6 +120,10 @@ def _options(args: argparse.Namespace) -> MatrixOptions:
     return MatrixOptions(num_rows=args.num_rows, narrow=args.narrow)
 
 
+def _network_settings(args: argparse.Namespace) -> NetworkSettings:
+    return NetworkSettings(epochs=args.epochs, shards=args.shards, steps_per_wave=args.steps_per_wave)
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="riskframe", description="Credit-risk features and models on Spark.")
     commands = parser.add_subparsers(required=True, metavar="JOB")
@@ -102,7 +131,7 @@ def _parser() -> argparse.ArgumentParser:
     def job(name: str, run: Callable) -> argparse.ArgumentParser:
         command = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
         command.add_argument("input", help="folder with the loan tables, as Parquet or headed CSV")
-        command.add_argument("output", help="folder for the results, which replace those of an earlier run")
+        command.add_argument("output", help="folder for the results")
         command.add_argument("--master", help="Spark master, unless spark-submit gives one")
         command.set_defaults(run=run)
         return command
@@ -114,25 +143,32 @@ def _parser() -> argparse.ArgumentParser:
     validate = job("cross-validate", _cross_validate)
     network = job("network", _network)
     search = job("search", _search)
+    validate_network = job("cross-validate-network", _validate_network)
+    bins = job("bins", _bins)
+    tune = job("tune-and-predict", _tune)
+    refresh = job("refresh", _refresh)
 
-    for command in (features, ensemble, validate, network, search):
+    for command in (features, ensemble, validate, network, search, validate_network, bins, tune):
         command.add_argument("--num-rows", type=int, help="read only the first rows of each input")
         command.add_argument("--narrow", action="store_true", help="narrow the matrix's numeric types")
-    for command in (ensemble, network):
+    for command in (ensemble, network, tune):
         command.add_argument("--single-file", action="store_true", help="write one prediction file")
-    for command in (validate, search):
+    for command in (validate, search, tune):
         command.add_argument("--trees", type=int, default=presets.MAX_ROUNDS, help="most trees per model")
-    for command in (ensemble, validate, search):
+    for command in (ensemble, validate, search, bins, tune):
         command.add_argument("--max-bins", type=int, default=MAX_BINS, help="most bins per feature, from 2 to 255")
     load.add_argument("--lenient", action="store_true", help="require only the columns that a rule names")
     ensemble.add_argument("--trees", type=int, default=presets.ENSEMBLE_ROUNDS, help="trees per model")
     validate.add_argument("--plain-folds", action="store_true", help="do not stratify the folds")
-    network.add_argument("--epochs", type=int, default=NetworkSettings().epochs)
-    network.add_argument("--shards", type=int, default=NetworkSettings().shards, help="tasks that train side by side")
-    network.add_argument(
-        "--steps-per-wave", type=int, default=NetworkSettings().steps_per_wave, help="batches between two averagings"
-    )
+    for command in (network, validate_network):
+        usual = NetworkSettings()
+        command.add_argument("--epochs", type=int, default=usual.epochs)
+        command.add_argument("--shards", type=int, default=usual.shards, help="tasks that train side by side")
+        command.add_argument("--steps-per-wave", type=int, default=usual.steps_per_wave, help="batches per averaging")
     search.add_argument("--trials-at-once", type=int, default=TRIALS_AT_ONCE, help="trials that share their passes")
     search.add_argument("--method", choices=_SEARCHES, default="tpe")
     search.add_argument("--trials", type=int, default=5, help="for gp, the guided trials after two random ones")
+    tune.add_argument("--trials", type=int, default=10, help="the guided trials after two random ones")
+    refresh.add_argument("--delivery", required=True, help="a name by which a repeated delivery is recognised")
+    refresh.add_argument("--tables", nargs="+", choices=LOAN_TABLES, default=LOAN_TABLES, help="the tables delivered")
     return parser
