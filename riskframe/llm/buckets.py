@@ -19,6 +19,7 @@ from riskframe.llm.arrays import mix, run_bounds
 
 PARCELS = "address long, raw_size long, payload binary"
 MAX_FAN_OUT = 512
+MAX_LOCAL_FAN_OUT = 32
 
 _RELAY_BYTES = 16 << 20
 
@@ -42,24 +43,27 @@ def gathered(batches: Iterable[pa.RecordBatch], limit: int) -> Iterator[pa.Recor
 
 
 class Buckets:
-    """At least ``wanted`` buckets of records, on at least ``partitions`` tasks. Equal hashes share a bucket.
+    """At least ``wanted`` buckets of records, and at least one per partition. Equal hashes share a bucket.
 
-    A block is never cut into more than ``MAX_FAN_OUT`` parcels. More buckets are reached in further shuffles, one
-    digit of the bucket number each, so that parcels stay large enough to compress at any corpus size.
+    A block is never cut into more than ``MAX_FAN_OUT`` parcels, so that parcels stay large enough to compress at
+    any corpus size. A task that receives too much for one bucket divides it by itself into ``MAX_LOCAL_FAN_OUT``
+    at most. Still more buckets are reached in further shuffles, one digit of the bucket number each.
     """
 
     def __init__(self, schema: pa.Schema, wanted: float, partitions: int):
         wanted = max(math.ceil(wanted), partitions, 2)
         self._schema = schema.append(pa.field("route", pa.uint32()))
-        self._hops = math.ceil(math.log(wanted, MAX_FAN_OUT))
-        self._fan_out = math.ceil(wanted ** (1 / self._hops))
-        self.count = self._fan_out**self._hops
-        self._partitions = max(partitions, self.count // 16)
+        self._hops = max(math.ceil(math.log(wanted / MAX_LOCAL_FAN_OUT, MAX_FAN_OUT)), 1)
+        self._fan_out = min(math.ceil(wanted ** (1 / self._hops)), MAX_FAN_OUT)
+        self._receivers = self._fan_out**self._hops
+        self._local_fan_out = math.ceil(wanted / self._receivers)
+        self.count = self._receivers * self._local_fan_out
+        self._partitions = min(max(partitions, self.count // 16), self._receivers)
 
     def parcels(self, records: pa.RecordBatch, hashes: np.ndarray) -> pa.RecordBatch:
         """Address records by their hashes, as rows of ``PARCELS``."""
         routed = records.append_column("route", pa.array((hashes % self.count).astype(np.uint32)))
-        return self._forward(routed, int(hashes.sum()) % self.count)
+        return self._forward(routed, int(hashes.sum()) % self._receivers, self._fan_out, self._receivers)
 
     def reduce(
         self,
@@ -69,30 +73,37 @@ class Buckets:
     ) -> DataFrame:
         """Call ``function`` with the number and the records of each bucket that has any."""
 
-        def relay(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for address, arrived in self._opened(batches):
-                for records in gathered(arrived, _RELAY_BYTES):
-                    yield self._forward(records, address)
+        def relayed(received: DataFrame, fan_out: int, addresses: int) -> DataFrame:
+            def relay(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+                for address, arrived in self._opened(batches):
+                    for records in gathered(arrived, _RELAY_BYTES):
+                        yield self._forward(records, address, fan_out, addresses)
+                pa.default_memory_pool().release_unused()
+
+            return received.mapInArrow(relay, PARCELS)
 
         def deliver(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for address, arrived in self._opened(batches):
                 yield from function(address, (records.drop_columns("route") for records in arrived))
             pa.default_memory_pool().release_unused()
 
+        parcels = self._shuffled(parcels)
         for _ in range(self._hops - 1):
-            parcels = self._shuffled(parcels).mapInArrow(relay, PARCELS)
-        return self._shuffled(parcels).mapInArrow(deliver, schema)
+            parcels = self._shuffled(relayed(parcels, self._fan_out, self._receivers))
+        if self._local_fan_out > 1:
+            parcels = relayed(parcels, self._local_fan_out, self.count).sortWithinPartitions("address")
+        return parcels.mapInArrow(deliver, schema)
 
     def _shuffled(self, parcels: DataFrame) -> DataFrame:
         return parcels.repartitionById(self._partitions, parcels.address.cast("int")).sortWithinPartitions("address")
 
-    def _forward(self, records: pa.RecordBatch, here: int) -> pa.RecordBatch:
-        """Shift the route's next digit into the address. After the last digit, nothing of the start is left."""
-        rest, digits = np.divmod(records["route"].to_numpy(), np.uint32(self._fan_out))
+    def _forward(self, records: pa.RecordBatch, here: int, fan_out: int, count: int) -> pa.RecordBatch:
+        """Shift the route's next digit into one of ``count`` addresses. The last shuffle leaves nothing of the start."""
+        rest, digits = np.divmod(records["route"].to_numpy(), np.uint32(fan_out))
         order = np.argsort(digits.astype(np.uint16), kind="stable")
         records = records.set_column(records.num_columns - 1, "route", pa.array(rest)).take(order).cast(self._schema)
         bounds = run_bounds(digits[order])
-        addresses = (here * self._fan_out + digits[order[bounds[:-1]]].astype(np.int64)) % self.count
+        addresses = (here * fan_out + digits[order[bounds[:-1]]].astype(np.int64)) % count
         codec = pa.Codec("zstd", 1)
         raw = [records[first:after].serialize() for first, after in pairwise(bounds.tolist())]
         return pa.record_batch(

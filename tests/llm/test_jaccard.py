@@ -41,6 +41,7 @@ def least_reached(links, nodes):
 @pytest.mark.parametrize(("width", "percent", "fan_out"), [(4, 85, 512), (2, 50, 3)])
 def test_the_join_equals_a_comparison_of_all_pairs(spark, monkeypatch, width, percent, fan_out):
     monkeypatch.setattr(buckets, "MAX_FAN_OUT", fan_out)
+    monkeypatch.setattr(buckets, "MAX_LOCAL_FAN_OUT", 2)
     rows = sorted(ROWS, key=lambda row: id_order(row[0]))
     ids, sets = [doc_id for doc_id, _ in rows], [shingles(text, width) for _, text in rows]
     sizes = {(a, b): (len(sets[a] & sets[b]), len(sets[a] | sets[b])) for a, b in combinations(range(len(rows)), 2)}

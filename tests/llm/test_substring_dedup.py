@@ -40,8 +40,10 @@ def test_removal_equals_a_table_of_all_windows(spark, window):
     assert actual(spark, window=window) == Counter(expected(window))
 
 
-def test_tiny_buckets_reached_in_several_shuffles_give_the_same(spark, monkeypatch):
+@pytest.mark.parametrize("local_fan_out", [1, 32])
+def test_tiny_buckets_reached_in_several_steps_give_the_same(spark, monkeypatch, local_fan_out):
     monkeypatch.setattr(buckets, "MAX_FAN_OUT", 6)
+    monkeypatch.setattr(buckets, "MAX_LOCAL_FAN_OUT", local_fan_out)
     assert actual(spark, window=6, minimiser=2, bucket_bytes=4000) == Counter(expected(6))
 
 
