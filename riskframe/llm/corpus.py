@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskframe.functions.names import column_names, quoted
-from riskframe.operators.combine import broadcast_if_small
+from riskframe.llm.key_filter import filter_by_keys
 from riskframe.storage import materialize
 
 KEY_TYPE = "struct<id: long, version: long>"
@@ -47,11 +47,8 @@ class Corpus:
         return self.docs.agg(F.sum(F.octet_length(self.text))).first()[0] or 0
 
     def without(self, keys: DataFrame) -> DataFrame:
-        """One row of every document whose key is not in the column ``key``, with all its columns.
-
-        The keys are counted. Few are broadcast, so that no text is shuffled; more are joined.
-        """
+        """One row of every document whose key is not in the column ``key``, with all its columns."""
         (name,) = column_names(["key"], self.docs.columns)
-        unwanted = broadcast_if_small(materialize(keys.select(F.col("key").alias(name)), "dropped"))
-        kept = self.docs.withColumn(name, self.key).join(unwanted, name, "left_anti")
+        unwanted = materialize(keys.select(F.col("key").alias(name)), "dropped")
+        kept = filter_by_keys(self.docs.withColumn(name, self.key), unwanted, keep=False)
         return (kept if self._distinct_ids else kept.dropDuplicates([name])).drop(name)

@@ -13,8 +13,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskframe.llm.corpus import Corpus
+from riskframe.llm.key_filter import filter_by_keys
 from riskframe.llm.skew import lookup
-from riskframe.operators.combine import broadcast_if_small
 from riskframe.storage import materialize
 
 ColumnFunction = Callable[[Column], Column]
@@ -60,8 +60,8 @@ class ExactCopies:
             return df.withColumn("content", normalize(F.col("text"))).withColumn("hash", content_hash(F.col("content")))
 
         self._members = self._grouped(hashed(rows).withColumn("variant", F.lit(1)))
-        suspects = broadcast_if_small(self._members.where("group_size > 1").select("key"))
-        contents = hashed(rows.join(suspects, "key", "left_semi")).select("hash", "content").distinct()
+        suspects = filter_by_keys(rows, self._members.where("group_size > 1").select("key"), keep=True)
+        contents = hashed(suspects).select("hash", "content").distinct()
         numbered = contents.withColumn("variant", F.row_number().over(Window.partitionBy("hash").orderBy("content")))
         collisions = materialize(numbered.where("variant > 1"), "collisions")
         if not collisions.isEmpty():
