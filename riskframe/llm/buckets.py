@@ -98,7 +98,7 @@ class Buckets:
         return parcels.repartitionById(self._partitions, parcels.address.cast("int")).sortWithinPartitions("address")
 
     def _forward(self, records: pa.RecordBatch, here: int, fan_out: int, count: int) -> pa.RecordBatch:
-        """Shift the route's next digit into one of ``count`` addresses. The last shuffle leaves nothing of the start."""
+        """Shift the route's next digit into one of ``count`` addresses. The last shuffle pushes out the start."""
         rest, digits = np.divmod(records["route"].to_numpy(), np.uint32(fan_out))
         order = np.argsort(digits.astype(np.uint16), kind="stable")
         records = records.set_column(records.num_columns - 1, "route", pa.array(rest)).take(order).cast(self._schema)
