@@ -15,7 +15,7 @@ from riskframe.functions.names import quoted
 from riskframe.functions.numeric import nan_to_null
 from riskframe.sources.csv_records import ends_inside_quotes, record_cells, records_of_lines
 from riskframe.sources.schemas import TableSchema
-from riskframe.storage import small_table
+from riskframe.storage import Folder, small_table
 
 # RFC 4180: a quote inside a quoted cell is doubled, and spaces belong to the value.
 CSV_DIALECT = {
@@ -64,12 +64,13 @@ def typed_cells(cells: DataFrame, types: Mapping[str, str], source: str) -> Data
 
 
 def write_csv(df: DataFrame, path: str, single_file: bool = False) -> None:
-    """Write a folder of CSV files with upper-case headers, in place of an earlier one. Null is an empty cell.
+    """Write a folder of CSV files with upper-case headers, in place of an earlier one, which is kept.
 
-    ``single_file`` sends the finished rows through one task, so it suits only results of modest size.
+    Null is an empty cell. ``single_file`` sends the finished rows through one task, so it suits only results of
+    modest size.
     """
-    headed = with_csv_headers(df)
-    (headed.repartition(1) if single_file else headed).write.csv(path, mode="overwrite", **CSV_DIALECT)
+    headed, target = with_csv_headers(df), Folder(df.sparkSession, path).make_room()
+    (headed.repartition(1) if single_file else headed).write.csv(target.path, mode="append", **CSV_DIALECT)
 
 
 def with_csv_headers(df: DataFrame) -> DataFrame:

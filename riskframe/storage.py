@@ -1,6 +1,7 @@
 """Folders on the cluster's shared file system, and intermediate tables kept there.
 
 Lineage is only ever cut by writing under ``spark.checkpoint.dir``, so losing an executor loses no data.
+Only a ``Scratch`` folder is ever deleted, by the run that made it. An output that is written again is kept too.
 """
 
 from __future__ import annotations
@@ -10,12 +11,15 @@ import uuid
 from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from contextvars import ContextVar
+from datetime import UTC, datetime
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+REPLACED = "_replaced"
+
 _SCOPE: ContextVar[list[Scratch] | None] = ContextVar("scratch_scope", default=None)
 
 
@@ -49,6 +53,19 @@ class Folder:
             raise FileExistsError(f"{self.path} is not empty")
         return self
 
+    def make_room(self) -> Folder:
+        """This folder, free for a new table. An earlier table is kept in ``_replaced`` beside it, which Spark skips.
+
+        A folder that holds other files than a table is refused and left as it is.
+        """
+        if self.has("_SUCCESS") or self.has("_temporary") or self.last_name("part-*"):
+            earlier = self._files.makeQualified(self._hadoop_path(self.path))
+            version = f"{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
+            kept = self._hadoop_path(earlier.getParent(), f"{REPLACED}/{earlier.getName()}-{version}")
+            if not (self._files.mkdirs(kept.getParent()) and self._files.rename(earlier, kept)):
+                raise OSError(f"could not move {self.path} to {kept}")
+        return self.require_empty()
+
     def read_text(self, name: str) -> str:
         stream = self._files.open(self._hadoop_path(self / name))
         try:
@@ -100,8 +117,8 @@ def scratch_scope() -> Iterator[None]:
 
 
 def write_table(df: DataFrame, path: str) -> DataFrame:
-    """Write a Parquet table in place of an earlier one, and return it as read from there."""
-    df.write.mode("overwrite").parquet(path)
+    """Write a Parquet table in place of an earlier one, which is kept, and return it as read from there."""
+    df.write.mode("append").parquet(Folder(df.sparkSession, path).make_room().path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

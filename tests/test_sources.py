@@ -12,7 +12,7 @@ from riskframe.sources.csv_lines import head_records
 from riskframe.sources.predictions import read_predictions, write_predictions
 from riskframe.sources.schemas import TableSchema
 from riskframe.sources.tables import read_table
-from riskframe.storage import Folder, Scratch, small_table
+from riskframe.storage import REPLACED, Folder, Scratch, small_table, write_table
 from riskframe.streaming.arrivals import Arrivals
 
 LINES = "file_name string, line_no bigint, line_text string"
@@ -169,6 +169,22 @@ def test_predictions_replace_earlier_ones_and_can_be_one_file(spark, tmp_path):
     assert sorted(read_predictions(spark, str(tmp_path)).collect()) == [(2, None), (10**12, 1 / 3)]
 
 
+def test_a_replaced_table_is_kept_and_no_longer_read(spark, tmp_path):
+    write_table(spark.range(3), str(tmp_path / "batch=0"))
+    assert write_table(spark.range(7, 8), str(tmp_path / "batch=0")).collect() == [(7,)]
+    assert spark.read.parquet(str(tmp_path)).collect() == [(7, 0)]
+    (kept,) = (tmp_path / REPLACED).iterdir()
+    assert spark.read.parquet(str(kept)).count() == 3
+
+
+@pytest.mark.parametrize("write", [write_table, write_csv])
+def test_a_folder_of_other_files_is_not_written_over(spark, tmp_path, write):
+    (tmp_path / "notes.txt").write_text("mine")
+    with pytest.raises(FileExistsError):
+        write(spark.range(1), str(tmp_path))
+    assert [file.read_text() for file in tmp_path.iterdir()] == ["mine"]
+
+
 def test_scratch_folders_lie_under_the_checkpoint_folder(spark):
     scratch = Scratch(spark, "test")
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
