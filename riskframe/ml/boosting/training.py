@@ -6,6 +6,7 @@ import logging
 import math
 from collections.abc import Iterator, Sequence
 from dataclasses import replace
+from functools import partial
 
 import numpy as np
 from pyspark.ml import Estimator
@@ -18,6 +19,7 @@ from riskframe.ml.boosting.rows import MAX_BINS, BinnedRows, RowTable
 from riskframe.ml.boosting.settings import TreeSettings
 from riskframe.ml.boosting.trees import Tree
 from riskframe.operators.metrics import PROBABILITY_CLIP
+from riskframe.session import concurrently
 
 log = logging.getLogger(__name__)
 
@@ -25,6 +27,7 @@ log = logging.getLogger(__name__)
 STRETCH_TREES = 10
 # They are written to the shared folder after this many, which is the most that a lost executor has to apply again.
 CHECKPOINT_SETTING, DEFAULT_CHECKPOINT_TREES = "spark.riskframe.checkpointTrees", 250
+MODELS_PER_LANE, MAX_LANES = 8, 3
 
 
 class Booster:
@@ -100,16 +103,30 @@ def boost(rows: BinnedRows, boosters: Sequence[Booster], max_trees: int) -> Iter
                     booster.margins_kept(slot, is_due)
                 for unused in older - {stored, rows.table}:
                     unused.close()
-            goal = min(done + STRETCH_TREES, max_trees)
-            while growing := [booster for booster in active if len(booster.trees) < goal]:
-                for booster, histograms in zip(growing, table.histograms([b.request() for b in growing])):
-                    booster.absorb(histograms)
+            goal, lanes = min(done + STRETCH_TREES, max_trees), _lane_count(table, len(active))
+            concurrently(rows.spark, {lane: partial(_grow, table, active[lane::lanes], goal) for lane in range(lanes)})
             yield table
     finally:
         for unused in {table, stored} - {rows.table}:
             unused.close()
 
 
+def _lane_count(table: RowTable, models: int) -> int:
+    """Into how many lanes the models are divided. Each lane runs its own passes, and the trees are the same.
+
+    While one lane chooses its splits, the executors work for the others. A lane costs one more scan per level, so
+    there are only as many as idle cores or ``MODELS_PER_LANE`` models pay for.
+    """
+    cores = table.frame.sparkSession.sparkContext.defaultParallelism
+    return min(max(cores // table.tasks, math.ceil(models / MODELS_PER_LANE)), models, MAX_LANES)
+
+
+def _grow(table: RowTable, boosters: Sequence[Booster], goal: int) -> None:
+    while growing := [booster for booster in boosters if len(booster.trees) < goal]:
+        for booster, histograms in zip(growing, table.histograms([b.request() for b in growing])):
+            booster.absorb(histograms)
+
+
 def fit_seeds(
     rows: BinnedRows, settings: TreeSettings, seeds: Sequence[int], trees: int
 ) -> list[BoostedTreesModel]:
