@@ -46,7 +46,7 @@ def read_csv(
     raw = spark.read.csv(path, **STRICT_CSV)
     schema.check((name.lower() for name in raw.columns), path)
     if num_rows is None:
-        cells = _all_cells(raw, path)
+        cells = all_cells(raw, [path], path)
     else:
         cells = small_table(spark, islice(_records(spark, path, raw.columns, num_rows), num_rows), raw.schema)
     cells = cells.toDF(*(name.lower() for name in raw.columns))
@@ -54,6 +54,20 @@ def read_csv(
     return typed_cells(cells, schema.types | inferred, path)
 
 
+def all_cells(by_line: DataFrame, paths: list[str], source: str) -> DataFrame:
+    """The text cells of the files that ``by_line`` scans with Spark's reader.
+
+    Files with a record on each line stay with that reader. Only the others have their lines put together.
+    """
+    spark = by_line.sparkSession
+    unfinished = spark.read.text(paths).where(ends_inside_quotes(F.col("value")))
+    files = [file for (file,) in unfinished.select(_FILE).distinct().collect()]
+    if not files:
+        return by_line
+    records = records_of_lines(spark.read.text(paths, lineSep="\n").where(F.col(_FILE).isin(files)))
+    return by_line.where(~F.col(_FILE).isin(files)).union(record_cells(records, by_line.columns, source))
+
+
 def text_schema(names: Sequence[str]) -> StructType:
     return StructType([StructField(name, StringType()) for name in names])
 
@@ -97,17 +111,6 @@ def _first_files(scan: DataFrame, num_rows: int) -> DataFrame:
     return scan
 
 
-def _all_cells(by_line: DataFrame, path: str) -> DataFrame:
-    """Files with a record on each line stay with Spark's reader. Only the others have their lines put together."""
-    spark = by_line.sparkSession
-    unfinished = spark.read.text(path).where(ends_inside_quotes(F.col("value")))
-    files = [file for (file,) in unfinished.select(_FILE).distinct().collect()]
-    if not files:
-        return by_line
-    records = records_of_lines(spark.read.text(path, lineSep="\n").where(F.col(_FILE).isin(files)))
-    return by_line.where(~F.col(_FILE).isin(files)).union(record_cells(records, by_line.columns, path))
-
-
 def _records(spark: SparkSession, path: str, header: Sequence[str], expected: int) -> Iterator[list[str]]:
     """The records of the files in name order, fetched only as far as they are asked for."""
 

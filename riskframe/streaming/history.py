@@ -47,7 +47,7 @@ def start_installment_features(spark: SparkSession, payments: Arrivals, output:
     def upsert(batch: DataFrame, batch_id: int) -> None:
         table.merge_batch(table.rollup.pieces(with_payment_measures(batch)), stream_id(spark, output), batch_id)
 
-    return payments.start(payments.stream(spark).writeStream.foreachBatch(upsert), output)
+    return payments.start_batches(spark, upsert, output)
 
 
 def start_bureau_months(spark: SparkSession, reports: Arrivals, bureau: DataFrame, output: str) -> StreamingQuery:
@@ -64,4 +64,4 @@ def start_bureau_months(spark: SparkSession, reports: Arrivals, bureau: DataFram
         pieces = loans.join(bureau.select(BUREAU_LOAN, APPLICANT), BUREAU_LOAN)
         table.merge_batch(pieces, stream_id(spark, output), batch_id)
 
-    return reports.start(reports.stream(spark).writeStream.foreachBatch(upsert), output)
+    return reports.start_batches(spark, upsert, output)

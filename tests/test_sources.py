@@ -102,6 +102,25 @@ def test_line_ends_mean_the_same_to_every_reader(spark, tmp_path):
         assert sorted(streamed) == expected[:count]
 
 
+def test_arriving_files_are_split_over_tasks_whatever_their_cells_hold(spark, tmp_path, session_setting):
+    session_setting("spark.sql.files.maxPartitionBytes", 256)
+    texts = {"plain [1].csv": "a,b", "broken {%20}.csv": "a\r\nb"}
+    inbox, batches = tmp_path / "in", []
+    inbox.mkdir()
+    (inbox / "empty.csv").touch()
+    for name, text in texts.items():
+        (inbox / name).write_bytes("".join(["ID,T\r\n", *(f'{n},"{text}"\r\n' for n in range(99))]).encode())
+    arriving = Arrivals(str(inbox), small_table(spark, [], "id long, t string").schema, "csv", files_per_batch=1)
+
+    def note(batch, _):
+        batches.append((sorted(batch.collect()), batch.rdd.getNumPartitions()))
+
+    arriving.start_batches(spark, note, str(tmp_path / "out")).awaitTermination()
+    expected = [[], *([(n, text) for n in range(99)] for text in sorted(texts.values()))]
+    assert [rows for rows, _ in sorted(batches)] == expected
+    assert all(tasks > 1 for rows, tasks in batches if rows)
+
+
 @pytest.mark.parametrize("content", [b'A,B\n1,"x\ny",3\n', b'A,B\n1,"never closed\n2,b\n'])
 def test_a_faulty_record_over_several_lines_is_not_repaired(spark, tmp_path, content):
     # Faulty files, made up for the test.
