@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from operator import add
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -27,7 +28,8 @@ THRESHOLD = 0.5
 DOUBTING_WORDS = ("example", "sample", "test", "dummy", "version", "order", "invoice", "serial", "isbn")
 
 _SPANS = "array<struct<kind: string, start: int, end: int, score: double>>"
-_SUM_BLOCK = 128
+_SCAN_BLOCK = 128
+_PIECE = 256
 
 
 @dataclass(frozen=True)
@@ -148,18 +150,32 @@ def mask_personal_data(
     text = F.col(quoted(text_column)).cast("string")
     spans = _all_spans(text_or_empty(text_column), recognizers, threshold)
     by_start = F.array_sort(spans, lambda left, right: left["start"] - right["start"])
+    masked = _let(by_start, lambda found: F.when(F.size(found) > 0, _masked(text, found)).otherwise(text))
+    return docs.withColumn(text_column, masked)
 
-    def step(done: Column, span: Column) -> Column:
-        before = F.substr(text, done["upto"] + 1, span["start"] - done["upto"])
-        masked = F.concat(done["text"], before, F.lit("<"), F.upper(span["kind"]), F.lit(">"))
-        return F.struct(
-            F.when(span["start"] >= done["upto"], masked).otherwise(done["text"]).alias("text"),
-            F.greatest(done["upto"], span["end"]).alias("upto"),
-        )
 
-    nothing = F.struct(F.lit("").alias("text"), F.lit(0).alias("upto"))
-    masked = F.aggregate(by_start, nothing, step, lambda done: F.concat(done["text"], F.substr(text, done["upto"] + 1)))
-    return docs.withColumn(text_column, masked)
+def _masked(text: Column, spans: Column) -> Column:
+    """Join the stretches between the spans with their marks, in time linear in the text.
+
+    Finding a code point takes a walk from the start of its string, so stretches are cut from short pieces.
+    """
+
+    def joined(pieces: Column, covered: Column) -> Column:
+        def stretch(start: Column, end: Column) -> Column:
+            first, last = F.floor(start / _PIECE), F.floor(end / _PIECE)
+            around = F.array_join(F.slice(pieces, (first + 1).cast("int"), (last - first + 1).cast("int")), "")
+            return F.substr(around, start % _PIECE + 1, end - start)
+
+        def marked(span: Column, place: Column) -> Column:
+            upto = F.coalesce(F.get(covered, place - 1), F.lit(0))
+            mark = F.concat(F.lit("<"), F.upper(span["kind"]), F.lit(">"))
+            return F.when(span["start"] >= upto, F.concat(stretch(upto, span["start"]), mark))
+
+        return F.concat(F.array_join(F.transform(spans, marked), ""), F.substr(text, F.element_at(covered, -1) + 1))
+
+    pieces = F.regexp_extract_all(text, F.lit(f"(?s).{{1,{_PIECE}}}"), 0)
+    covered = _let(spans["end"], lambda ends: _running(ends, F.greatest))
+    return _let(pieces, lambda own_pieces: _let(covered, lambda ends: joined(own_pieces, ends)))
 
 
 def _all_spans(text: Column, recognizers: Sequence[Recognizer], threshold: float) -> Column:
@@ -192,7 +208,7 @@ def _spans(text: Column, recognizer: Recognizer) -> Column:
             return F.when(recognizer.confirm(matches[place]), fields)
 
         steps = F.transform(matches, lambda match, place: F.length(gaps[place]) + F.length(match))
-        return F.transform(_let(steps, _running_sums), span)
+        return F.transform(_let(steps, lambda lengths: _running(lengths, add)), span)
 
     def confirmed(matches: Column) -> Column:
         spans = _let(F.split(text, recognizer.pattern), lambda gaps: located(matches, gaps))
@@ -210,20 +226,22 @@ def _score(near: Column, recognizer: Recognizer) -> Column:
     return F.round(F.least(F.greatest(score, F.lit(0.0)), F.lit(1.0)), 6)
 
 
-def _running_sums(values: Column) -> Column:
-    """Sum within blocks and then across them, because appending to one long array would copy it each time."""
+def _running(values: Column, combine: Callable[[Column, Column], Column]) -> Column:
+    """Running sums or maxima, within blocks and then across them: appending to one long array would copy it."""
 
     def scan(numbers: Column, start: Column) -> Column:
-        first = F.array(start).cast("array<int>")
-        return F.aggregate(numbers, first, lambda sums, number: F.array_append(sums, F.element_at(sums, -1) + number))
+        def step(done: Column, number: Column) -> Column:
+            return F.array_append(done, combine(F.element_at(done, -1), number))
+
+        return F.aggregate(numbers, F.array(start).cast("array<int>"), step)
 
-    def summed(blocks: Column) -> Column:
-        totals = F.transform(blocks, lambda block: F.aggregate(block, F.lit(0), lambda total, value: total + value))
+    def scanned(blocks: Column) -> Column:
+        totals = F.transform(blocks, lambda block: F.aggregate(block, F.lit(0), lambda a, b: combine(a, b)))
         starts = F.slice(scan(totals, F.lit(0)), 1, F.size(blocks))
-        return F.flatten(F.zip_with(blocks, starts, lambda block, start: F.slice(scan(block, start), 2, _SUM_BLOCK)))
+        return F.flatten(F.zip_with(blocks, starts, lambda block, start: F.slice(scan(block, start), 2, _SCAN_BLOCK)))
 
-    firsts = F.sequence(F.lit(1), F.size(values), F.lit(_SUM_BLOCK))
-    return _let(F.transform(firsts, lambda first: F.slice(values, first, _SUM_BLOCK)), summed)
+    firsts = F.sequence(F.lit(1), F.size(values), F.lit(_SCAN_BLOCK))
+    return _let(F.transform(firsts, lambda first: F.slice(values, first, _SCAN_BLOCK)), scanned)
 
 
 def _let(value: Column, body: Callable[[Column], Column]) -> Column:
