@@ -1,4 +1,4 @@
-"""Boost any number of models over the same rows, sharing every pass among them."""
+"""Boost any number of models over the same rows, sharing the passes among them."""
 
 from __future__ import annotations
 
