@@ -1,8 +1,10 @@
 """Shared fixtures. ``TEST_DATA_DIR`` names the folder that holds sf0.001, sf0.01 and sf0.1."""
 
 import os
+import pickle
 
 import pytest
+from pyspark import RDD
 
 from riskframe.session import build_session
 from tests.rough import write_rough_copy
@@ -48,6 +50,24 @@ def session_setting(spark):
         spark.conf.unset(name)
 
 
+@pytest.fixture
+def fetched_sizes(spark, monkeypatch):
+    """The bytes of every result that is fetched from the executors during the test."""
+    sizes, frame = [], type(spark.range(0))
+
+    def measured(fetch):
+        def fetch_and_measure(source):
+            result = fetch(source)
+            sizes.append(len(pickle.dumps(result)))
+            return result
+
+        return fetch_and_measure
+
+    for kind, name in ((RDD, "collect"), (frame, "collect"), (frame, "toArrow")):
+        monkeypatch.setattr(kind, name, measured(getattr(kind, name)))
+    return sizes
+
+
 @pytest.fixture
 def many_partitions(spark):
     """Keep small shuffles spread over several tasks, as large ones are."""
