@@ -28,7 +28,7 @@ from riskframe.llm.skew import hot_hashes, shuffle_partitions
 from riskframe.llm.spans import cut_spans
 from riskframe.llm.tasks import Shared, map_blocks
 from riskframe.llm.words import Spans, Splitter, Words
-from riskframe.storage import materialize
+from riskframe.storage import Scratch, write_and_release
 
 _WORDS = Splitter()
 _BLOCK_BYTES = 4 << 20
@@ -127,7 +127,9 @@ def _repeats(corpus: Corpus, windows: _Windows, bucket_bytes: int) -> DataFrame:
     parcels = map_blocks(texts, send, PARCELS, _BLOCK_BYTES)
     spans = buckets.reduce(parcels, settle, "id long, version long, start int, end int")
     by_document = spans.groupBy(F.struct("id", "version").cast(KEY_TYPE).alias("key"))
-    return materialize(by_document.agg(F.collect_list(F.struct("start", "end")).alias("spans")), "repeats")
+    repeats = by_document.agg(F.collect_list(F.struct("start", "end")).alias("spans"))
+    # The parcels take several times the corpus, and should be gone before the texts are shuffled to meet their spans.
+    return write_and_release(repeats, Scratch(corpus.spark, "repeats") / "rows")
 
 
 def _later_windows(records: pa.RecordBatch, length: int) -> pa.RecordBatch:

@@ -1,4 +1,5 @@
 from collections import Counter
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -57,3 +58,16 @@ def test_the_rest_keeps_its_layout(spark):
     rows = remove_repeated_passages(docs, window=3).orderBy("doc_id").collect()
     found = [(row.text, row.removed_spans) for row in rows]
     assert found == [("a b c", []), (" Title\n\nThe  end\n", [(1, 4)]), (None, [])]
+
+
+def test_the_windows_leave_the_disk_before_the_texts_are_shuffled(spark):
+    folders = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().localDirsString()
+
+    def shuffle_files():
+        return {path for folder in folders for path in Path(folder).glob("*/shuffle_*.data")}
+
+    texts = [prose(number % 40, 2000) for number in range(50)]
+    docs, earlier = table(spark, list(enumerate(texts))), shuffle_files()
+    cut = remove_repeated_passages(docs)
+    assert sum(path.stat().st_size for path in shuffle_files() - earlier) < sum(map(len, texts)) / 4
+    assert cut.where("n_removed = n_words").count() == 10
